@@ -29,7 +29,7 @@ from tidemark.functions import json as J
 
 DEFAULT_BUCKET_SECONDS = 3600
 
-_VERSION_FIELDS = ["ts", "partition", "offset", "next_ts", "dim_json"]
+_BASE_FIELDS = ["ts", "partition", "offset", "next_ts"]
 
 
 def bucket_of(ts, bucket_seconds: int):
@@ -48,10 +48,12 @@ def versions(dims: DataFrame) -> DataFrame:
             .withColumn("version", F.row_number().over(w)))
 
 
-def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int) -> DataFrame:
+def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int,
+               carried: list[str]) -> DataFrame:
     """Versions that can serve the facts of each (key, b): ``key, b`` + version fields."""
+    fields = _BASE_FIELDS + carried
     v = vers.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
-    ver = F.struct(*[F.col(c) for c in _VERSION_FIELDS])
+    ver = F.struct(*[F.col(c) for c in fields])
     order = F.struct("ts", "partition", "offset")
     last_in_bucket = (v.groupBy("key", "b")
                       .agg(F.max_by(ver, order).alias("ver"))
@@ -61,12 +63,12 @@ def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int) ->
               .withColumn("kind", F.lit(0)))
     w = (Window.partitionBy("key").orderBy("b", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (needed.unionByName(last_in_bucket)
-               .withColumn("carry", F.last("ver", ignorenulls=True).over(w))
-               .where((F.col("kind") == 0) & F.col("carry").isNotNull())
-               .select("key", "b", *[F.col("carry")[c].alias(c) for c in _VERSION_FIELDS]))
-    starting = v.select("key", "b", *_VERSION_FIELDS)
-    return carried.unionByName(starting)
+    carried_in = (needed.unionByName(last_in_bucket)
+                  .withColumn("carry", F.last("ver", ignorenulls=True).over(w))
+                  .where((F.col("kind") == 0) & F.col("carry").isNotNull())
+                  .select("key", "b", *[F.col("carry")[c].alias(c) for c in fields]))
+    starting = v.select("key", "b", *fields)
+    return carried_in.unionByName(starting)
 
 
 def asof_join(facts: DataFrame, dims: DataFrame,
@@ -75,17 +77,20 @@ def asof_join(facts: DataFrame, dims: DataFrame,
 
     ``facts``: one row per fact with ``key`` and ``ts`` (other columns pass).
     ``dims``: one row per keyed dimension record with ``key, ts, partition,
-    offset, dim_json``. Adds ``dim_partition``, ``dim_offset``, ``dim_ts``,
-    ``dim_json`` and ``matched``; exactly one output row per fact.
+    offset`` and any further columns to carry (such as ``dim_json`` or a few
+    extracted attributes). Adds ``dim_partition``, ``dim_offset``, ``dim_ts``,
+    the carried columns (null on a miss) and ``matched``; exactly one output
+    row per fact.
     """
-    vers = versions(dims.select("key", "ts", "partition", "offset", "dim_json"))
+    carried = [c for c in dims.columns if c not in ("key", "ts", "partition", "offset")]
+    vers = versions(dims.select("key", "ts", "partition", "offset", *carried))
     f = facts.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
     need = f.select("key", "b").distinct()
-    cand = candidates(need, vers, bucket_seconds).select(
+    cand = candidates(need, vers, bucket_seconds, carried).select(
         F.col("key").alias("c_key"), F.col("b").alias("c_b"),
         F.col("ts").alias("dim_ts"), F.col("next_ts").alias("c_next"),
         F.col("partition").alias("dim_partition"), F.col("offset").alias("dim_offset"),
-        "dim_json")
+        *carried)
     cond = ((f["key"] == cand["c_key"]) & (f["b"] == cand["c_b"])
             & (cand["dim_ts"] <= f["ts"])
             & (cand["c_next"].isNull() | (cand["c_next"] > f["ts"])))

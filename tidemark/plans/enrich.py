@@ -40,8 +40,14 @@ def _strict(reason, side: str, bad: tuple[str, ...]):
 
 
 def dimension_side(inventory: DataFrame, profile: Profile, marks: DataFrame | None = None,
-                   strict: bool = False) -> DataFrame:
-    """Keyed dimension records, each once: ``key, partition, offset, ts, dim_json``."""
+                   strict: bool = False, columns: dict | None = None) -> DataFrame:
+    """Keyed dimension records, each once: ``key, partition, offset, ts`` + ``columns``.
+
+    ``columns`` maps names to expressions over the decoded ``doc``; by default
+    the compact document text ``dim_json``.
+    """
+    if columns is None:
+        columns = {"dim_json": J.encode(F.col("doc"))}
     rows = _read_side(inventory, profile.dim_topic, profile.dim_start, marks)
     key, reason = J.dimension_key(F.col("doc"), profile.dim_key_path)
     staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value")).drop("value")
@@ -50,18 +56,25 @@ def dimension_side(inventory: DataFrame, profile: Profile, marks: DataFrame | No
         staged = staged.withColumn("reason", _strict(F.col("reason"), "dimension",
                                                      STRICT_DIM_REASONS))
     keyed = staged.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "key", J.encode(F.col("doc")).alias("dim_json"))
+        "topic", "partition", "offset", "ts", "key", *[c.alias(n) for n, c in columns.items()])
     return feeds.distinct_records(keyed).drop("topic")
 
 
 def fact_side(facts: DataFrame, profile: Profile, marks: DataFrame | None = None,
-              strict: bool = False, from_marks: bool = True) -> DataFrame:
-    """Keyed fact records, each once: ``topic, partition, offset, ts, key, body``.
+              strict: bool = False, from_marks: bool = True, columns: dict | None = None,
+              sample=None) -> DataFrame:
+    """Keyed fact records, each once: ``topic, partition, offset, ts, key`` + ``columns``.
 
-    ``body`` is the fact document without its top-level target field.
+    By default ``columns`` is ``body``, the fact document without its
+    top-level target field. ``sample`` is an optional predicate over the
+    record position applied before any payload is parsed.
     """
+    if columns is None:
+        columns = {"body": J.body_without(F.col("doc"), profile.target_field)}
     start = profile.fact_start if from_marks else "earliest"
     rows = _read_side(facts, profile.fact_topic, start, marks)
+    if sample is not None:
+        rows = rows.where(sample)
     key, reason = J.fact_key(F.col("doc"), profile.fact_key_path, profile.delimiter)
     staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value")).drop("value")
     staged = staged.select("*", reason.alias("reason"), key.alias("key"))
@@ -69,8 +82,7 @@ def fact_side(facts: DataFrame, profile: Profile, marks: DataFrame | None = None
         staged = staged.withColumn("reason", _strict(F.col("reason"), "fact",
                                                      STRICT_FACT_REASONS))
     keyed = staged.where(F.col("reason").isNull()).select(
-        "topic", "partition", "offset", "ts", "key",
-        J.body_without(F.col("doc"), profile.target_field).alias("body"))
+        "topic", "partition", "offset", "ts", "key", *[c.alias(n) for n, c in columns.items()])
     return feeds.distinct_records(keyed)
 
 
@@ -86,6 +98,23 @@ def enrich(inventory: DataFrame, facts: DataFrame, profile: Profile,
     return out.select(*OUTPUT_COLUMNS)
 
 
+def enrich_columns(inventory: DataFrame, facts: DataFrame, profile: Profile,
+                   marks: DataFrame | None = None, *, from_marks: bool = False,
+                   dim_columns: dict | None = None, fact_columns: dict | None = None,
+                   sample=None, bucket_seconds: int = asof.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The as-of join carrying chosen attributes instead of whole documents.
+
+    Reports that need a few fields of the attached record read them once per
+    inventory version, not once per enriched fact. Output: ``topic, partition,
+    offset, ts, key, matched, dim_partition, dim_offset, dim_ts`` plus the
+    requested columns (dimension columns are null on a miss).
+    """
+    dims = dimension_side(inventory, profile, marks, columns=dim_columns or {})
+    f = fact_side(facts, profile, marks, from_marks=from_marks, columns=fact_columns or {},
+                  sample=sample)
+    return asof.asof_join(f, dims, bucket_seconds)
+
+
 def rejects(inventory: DataFrame, facts: DataFrame, profile: Profile,
             marks: DataFrame | None = None, *, from_marks: bool = True) -> DataFrame:
     """Every record the job reads but cannot key: side, position, ts, reason, raw value."""
