@@ -85,7 +85,12 @@ def asof_join(facts: DataFrame, dims: DataFrame,
     carried = [c for c in dims.columns if c not in ("key", "ts", "partition", "offset")]
     vers = versions(dims.select("key", "ts", "partition", "offset", *carried))
     f = facts.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
-    need = f.select("key", "b").distinct()
+    # Touch every fact column so this branch keeps the same upstream columns as
+    # the join branch: the two then share one fact shuffle (and one parse).
+    need = (f.groupBy("key", "b")
+            .agg(F.count(F.struct(*[F.col(c) for c in facts.columns])).alias("facts"))
+            .where(F.col("facts") > 0)
+            .select("key", "b"))
     cand = candidates(need, vers, bucket_seconds, carried).select(
         F.col("key").alias("c_key"), F.col("b").alias("c_b"),
         F.col("ts").alias("dim_ts"), F.col("next_ts").alias("c_next"),

@@ -55,9 +55,11 @@ def dimension_side(inventory: DataFrame, profile: Profile, marks: DataFrame | No
     if strict:
         staged = staged.withColumn("reason", _strict(F.col("reason"), "dimension",
                                                      STRICT_DIM_REASONS))
-    keyed = staged.where(F.col("reason").isNull()).select(
+    keyed = staged.where(F.col("reason").isNull() & F.col("key").isNotNull()).select(
         "topic", "partition", "offset", "ts", "key", *[c.alias(n) for n, c in columns.items()])
-    return feeds.distinct_records(keyed).drop("topic")
+    # Landed copies are identical, so their derived rows are too: a plain
+    # distinct (hash aggregate, no sort) removes them.
+    return keyed.distinct().drop("topic")
 
 
 def fact_side(facts: DataFrame, profile: Profile, marks: DataFrame | None = None,
@@ -81,9 +83,9 @@ def fact_side(facts: DataFrame, profile: Profile, marks: DataFrame | None = None
     if strict:
         staged = staged.withColumn("reason", _strict(F.col("reason"), "fact",
                                                      STRICT_FACT_REASONS))
-    keyed = staged.where(F.col("reason").isNull()).select(
+    keyed = staged.where(F.col("reason").isNull() & F.col("key").isNotNull()).select(
         "topic", "partition", "offset", "ts", "key", *[c.alias(n) for n, c in columns.items()])
-    return feeds.distinct_records(keyed)
+    return keyed.distinct()
 
 
 def enrich(inventory: DataFrame, facts: DataFrame, profile: Profile,
