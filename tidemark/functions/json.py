@@ -67,30 +67,27 @@ def _ws_trim(c: Column) -> Column:
     return F.trim(c, F.lit(JSON_WS))
 
 
+# Appended after the payload inside an array; see :func:`decode`.
+_SENTINEL = "\u0000tidemark-end\u0000"
+_SENTINEL_JSON = json.dumps(_SENTINEL)
+
+
 def decode(value: Column) -> Column:
     """Parse a payload into a VARIANT object, or null when it is not exactly one JSON object.
 
     Strict JSON: no comments, single quotes, trailing commas or NaN literals
-    (the parser refuses those), white space allowed around the object, and no
-    second value after it. The parser stops after the first complete value, so
-    trailing content is caught on the text with the string literals blanked:
-    a closing brace may only be followed by ``,`` ``}`` or ``]``, brackets
-    must balance, and the text must end with the object's closing brace.
-    Repeated field names keep their last value (session setting, see
-    :func:`tidemark.session.prepare`).
+    (the parser refuses those), white space allowed around the object. The
+    parser stops after the first complete value, so the payload is parsed as
+    the first element of an array closed by a sentinel string: the payload is
+    one value exactly when the array parses with the sentinel as its second
+    and last element. One parse per payload. Repeated field names keep their
+    last value (session setting, see :func:`tidemark.session.prepare`).
     """
-    text = _ws_trim(value)
-    parsed = F.try_parse_json(value)
-    skeleton = F.regexp_replace(text, _STRING_LITERAL, '""')
-    opens = F.length(F.regexp_replace(skeleton, r"[^\{\[]", ""))
-    closes = F.length(F.regexp_replace(skeleton, r"[^\}\]]", ""))
-    single = (
-        text.startswith("{")
-        & text.endswith("}")
-        & ~skeleton.rlike(r"\}[ \t\n\r]*[^ \t\n\r,\}\]]")
-        & (opens == closes)
-    )
-    return F.when(parsed.isNotNull() & single, parsed)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("," + _SENTINEL_JSON + "]")))
+    tail_ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_SENTINEL)) & \
+        F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    is_object = _ws_trim(value).startswith("{")
+    return F.when(is_object & tail_ok, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_doc(df, value: str = "value", name: str = "doc"):

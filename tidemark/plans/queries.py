@@ -20,6 +20,9 @@ from tidemark.sources import feeds
 
 AS_OF_DEFAULT = "2026-03-03 00:00:00"
 
+# Profile tables are a few rows of configuration; read each folder's once per session.
+_PROFILE_CACHE: dict = {}
+
 
 class Tables:
     """The landed tables of one folder, read with their fixed schemas."""
@@ -52,8 +55,14 @@ class Tables:
     def profile_table(self) -> DataFrame:
         return feeds.read_profiles(self.spark, feeds.table_path(self.folder, "feed_profiles"))
 
+    def profiles(self) -> list[profiles.Profile]:
+        key = (id(self.spark), self.folder)
+        if key not in _PROFILE_CACHE:
+            _PROFILE_CACHE[key] = profiles.profiles_from_table(self.profile_table)
+        return _PROFILE_CACHE[key]
+
     def profile(self, name: str) -> profiles.Profile:
-        for p in profiles.profiles_from_table(self.profile_table):
+        for p in self.profiles():
             if p.profile == name:
                 return p
         raise KeyError(f"no profile {name!r} in the profile table")
@@ -114,7 +123,7 @@ def job_from_profile(spark: SparkSession, folder: str) -> DataFrame:
     facts = t.alarms.unionByName(t.counters)
     outs = [enrich.enrich(t.inventory, facts, p, t.marks)
             .select(F.lit(p.profile).alias("profile"), *enrich.OUTPUT_COLUMNS)
-            for p in profiles.profiles_from_table(t.profile_table)]
+            for p in t.profiles()]
     return _union(outs)
 
 
@@ -136,7 +145,7 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _union([
         enrich.reason_counts(t.inventory, facts, p, t.marks)
         .select(F.lit(p.profile).alias("profile"), "side", "reason", "records")
-        for p in profiles.profiles_from_table(t.profile_table)])
+        for p in t.profiles()])
 
 
 def enrichment_overwrites(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,9 +39,21 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed feed files with the fixed record schema (no inference)."""
-    return spark.read.format(fmt).schema(FEED_SCHEMA).load(path)
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """Read landed feed files with the fixed record schema (no inference).
+
+    Parsing payloads is the costly step of every job. When the files split into
+    fewer scan tasks than the cluster has cores (few large row groups), the rows
+    are hashed by (topic, partition, offset) over all cores first; that is the
+    distribution record de-duplication needs anyway, so it costs no extra
+    shuffle there. Inputs that already split widely are read as they are.
+    """
+    df = spark.read.format(fmt).schema(FEED_SCHEMA).load(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *POSITION)
+    return df
 
 
 def read_marks(spark: SparkSession, path: str) -> DataFrame:
