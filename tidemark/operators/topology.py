@@ -5,8 +5,8 @@ functional graph: following parents from any node ends at a root or in a
 cycle. Roots and depths are found by pointer jumping (each round doubles the
 distance covered), so the number of distributed join rounds is about
 ``log2(nodes)`` however long the chains are, and no node's neighbourhood is
-ever gathered in one task. Lineage is cut with ``checkpoint()`` every few
-rounds.
+ever gathered in one task. Lineage is cut every few rounds by writing the
+state under the session's shared checkpoint folder and reading it back.
 """
 
 from __future__ import annotations
@@ -37,9 +37,16 @@ def _rounds(spark, n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2))) + 1)
 
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
+def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` under this run's folder and read it back, cutting its lineage."""
+    path = f"{folder}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _cut(df: DataFrame, i: int, folder: str, phase: str) -> DataFrame:
     if i % _CHECKPOINT_EVERY == _CHECKPOINT_EVERY - 1:
-        return df.checkpoint(eager=True)
+        return _written(df, folder, f"{phase}-{i}")
     return df
 
 
@@ -51,8 +58,8 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
     from the node to its root.
     """
     spark = snap.sparkSession
-    session.ensure_checkpoint_dir(spark)
-    par = parents(snap, path).checkpoint(eager=True)
+    folder = session.run_folder(spark, "topology")
+    par = _written(parents(snap, path), folder, "parents")
     rounds = _rounds(spark, par.count())
 
     # Phase 1: after 2**rounds steps every node sits on its terminal cycle (a
@@ -63,7 +70,7 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
         nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("m").alias("jm"))
         st = (st.join(nxt, st["a"] == nxt["j"])
               .select("key", F.col("ja").alias("a"), F.least("m", "jm").alias("m")))
-        st = _cut(st, i)
+        st = _cut(st, i, folder, "cycle")
     cyc = st.select(F.col("key").alias("j"), F.col("m").alias("cycle_min"))
     roots = st.join(cyc, st["a"] == cyc["j"]).select("key", F.col("cycle_min").alias("root"))
 
@@ -72,14 +79,14 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
               .select("key", "parent", "root",
                       F.when(F.col("key") == F.col("root"), F.lit(None))
                       .otherwise(F.col("parent")).alias("up")))
-    forest = forest.checkpoint(eager=True)
+    forest = _written(forest, folder, "forest")
     st = forest.select("key", F.coalesce("up", "key").alias("a"),
                        F.when(F.col("up").isNull(), 0).otherwise(1).alias("d"))
     for i in range(rounds):
         nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("d").alias("jd"))
         st = (st.join(nxt, st["a"] == nxt["j"])
               .select("key", F.col("ja").alias("a"), (F.col("d") + F.col("jd")).alias("d")))
-        st = _cut(st, i)
+        st = _cut(st, i, folder, "depth")
     return (forest.join(st, "key")
             .select("key", "parent", "root", F.col("d").cast("int").alias("depth")))
 
