@@ -194,3 +194,12 @@ def test_reject_counts_add_up(spark, odd):
     stream = {(r["side"], r["reason"]): r["records"] for r in jobs.reject_counts_stream(spark, odd).collect()}
     batch = {(r["side"], r["reason"]): r["records"] for r in rc.where("profile = 'alarms'").collect()}
     assert stream == batch
+
+
+@pytest.mark.parametrize("block_seconds", [60, 600, 30 * 86400])
+def test_bursts_do_not_depend_on_block_size(spark, odd, block_seconds):
+    from tidemark.operators import analytics
+    keyed = queries._keyed_alarms(spark, odd)
+    ref = analytics.bursts(keyed, 600, 3600)
+    got = analytics.bursts(keyed, 600, block_seconds)
+    assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0

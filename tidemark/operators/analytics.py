@@ -8,7 +8,7 @@ hot host is pre-aggregated before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
@@ -106,19 +106,47 @@ def window_counts(keyed: DataFrame) -> DataFrame:
                     "severity", "alarms", "hosts"))
 
 
-def bursts(keyed: DataFrame, gap_seconds: int = 600) -> DataFrame:
+def bursts(keyed: DataFrame, gap_seconds: int = 600, block_seconds: int = 3600) -> DataFrame:
     """Runs of a key's alarms where each follows the previous within ``gap_seconds``.
 
-    A session window closes when no alarm arrives for its gap; one extra
-    microsecond makes an alarm exactly ``gap_seconds`` after the last one stay
-    in the burst.
+    A hot host is never ordered in one task: alarms are windowed per (key,
+    time block); the previous alarm of a block's first row, and the burst
+    start carried into a block, come from per-block summaries windowed per key
+    (one row per block). Each alarm is labelled with the ts of its burst's
+    first alarm and the bursts are plain aggregates.
     """
-    gap = f"{gap_seconds} seconds 1 microsecond"
-    s = F.session_window("ts", gap)
-    crit = F.col("severity") == "CRITICAL"
-    return (keyed.groupBy("key", s.alias("s"))
+    gap = gap_seconds * 1_000_000
+    rows = keyed.select("key", "ts", (F.col("severity") == "CRITICAL").alias("crit"),
+                        F.floor(F.unix_micros("ts") / F.lit(block_seconds * 1_000_000))
+                        .cast("bigint").alias("blk"))
+    w = Window.partitionBy("key", "blk").orderBy("ts")
+    blocks = rows.groupBy("key", "blk").agg(F.max("ts").alias("hi"))
+    wb = Window.partitionBy("key").orderBy("blk")
+    # The alarm before a block's first one is the last alarm of the key's
+    # previous non-empty block.
+    blocks = blocks.select("key", "blk", F.lag("hi").over(wb).alias("prev_hi"))
+    within = rows.select("*", F.lag("ts").over(w).alias("prev_in"))
+    with_prev = within.join(blocks.select("key", "blk", "prev_hi"), ["key", "blk"])
+    prev = F.coalesce("prev_in", "prev_hi")
+    starts = with_prev.withColumn(
+        "is_start", prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) > gap))
+    # Among alarms at one ts, the burst start sorts first, so a tie never
+    # borrows the previous burst's start.
+    ordered = (Window.partitionBy("key", "blk").orderBy("ts", F.col("is_start").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local_start = F.last(F.when(F.col("is_start"), F.col("ts")), ignorenulls=True).over(ordered)
+    labelled = starts.withColumn("local_start", local_start)
+    last_start = (labelled.where("is_start").groupBy("key", "blk")
+                  .agg(F.max("ts").alias("blk_last_start")))
+    carry = (blocks.select("key", "blk").join(last_start, ["key", "blk"], "left")
+             .withColumn("carried", F.max("blk_last_start").over(
+                 wb.rowsBetween(Window.unboundedPreceding, -1)))
+             .select("key", "blk", "carried"))
+    done = labelled.join(carry, ["key", "blk"])
+    start = F.coalesce("local_start", "carried")
+    return (done.groupBy("key", start.alias("burst"))
             .agg(F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"),
-                 F.count(F.lit(1)).alias("alarms"), F.count(F.when(crit, 1)).alias("critical"))
+                 F.count(F.lit(1)).alias("alarms"), F.count(F.when(F.col("crit"), 1)).alias("critical"))
             .select("key", "burst_start", "burst_end", "alarms", "critical"))
 
 
