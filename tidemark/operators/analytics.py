@@ -16,14 +16,23 @@ from tidemark.functions import json as J
 FIVE_MINUTES = "5 minutes"
 
 
+def utc_hour(ts: str = "ts") -> F.Column:
+    """The UTC hour of a timestamp, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+
+
+def utc_day(ts: str = "ts") -> F.Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def severity() -> F.Column:
     return J.string_at(F.col("doc"), "$.perceivedSeverity")
 
 
 def match_rate(enriched: DataFrame) -> DataFrame:
     """Facts, matched and missed per topic and UTC hour."""
-    hour = F.date_trunc("hour", F.col("ts"))
-    return (enriched.groupBy("topic", hour.alias("hour"))
+    return (enriched.groupBy("topic", utc_hour().alias("hour"))
             .agg(F.count(F.lit(1)).alias("facts"),
                  F.count(F.when(F.col("matched"), 1)).alias("matched"),
                  F.count(F.when(~F.col("matched"), 1)).alias("missed")))
@@ -54,7 +63,7 @@ def late_dimension_misses(enriched: DataFrame, dims: DataFrame) -> DataFrame:
 def enrichment_age(enriched: DataFrame) -> DataFrame:
     """Age of the attached record in seconds, per topic and UTC day of the fact."""
     age = (F.unix_micros("ts") - F.unix_micros("dim_ts")) / F.lit(1e6)
-    return (enriched.where("matched").groupBy("topic", F.to_date("ts").alias("day"))
+    return (enriched.where("matched").groupBy("topic", utc_day().alias("day"))
             .agg(F.count(F.lit(1)).alias("matched"),
                  F.avg(age).alias("avg_age_s"), F.max(age).alias("max_age_s")))
 
@@ -84,7 +93,7 @@ def _sample_stats(value_col: str = "num"):
 
 
 def metric_hourly(enriched: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("ts")).alias("hour")
+    hour = utc_hour().alias("hour")
     return enriched.groupBy("regional", "measurement", hour).agg(*_sample_stats())
 
 
@@ -163,7 +172,7 @@ def approx_hosts(keyed: DataFrame, rsd: float = 0.005) -> DataFrame:
     HLL sketches merge map-side and do not depend on partitioning or order; at
     this precision small groups are counted almost exactly.
     """
-    hour = F.date_trunc("hour", F.col("ts")).alias("hour")
+    hour = utc_hour().alias("hour")
     return (keyed.groupBy("topic", hour)
             .agg(F.count(F.lit(1)).alias("records"),
                  F.approx_count_distinct("key", rsd).cast("double").alias("est_hosts")))

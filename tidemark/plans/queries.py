@@ -18,7 +18,7 @@ from tidemark.operators import analytics, feed_health, inventory, keys, topology
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
 
-AS_OF_DEFAULT = "2026-03-03 00:00:00"
+AS_OF_DEFAULT = "2026-03-03T00:00:00Z"
 
 # Profile tables are a few rows of configuration; read each folder's once per session.
 _PROFILE_CACHE: dict = {}
