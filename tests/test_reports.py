@@ -203,3 +203,34 @@ def test_bursts_do_not_depend_on_block_size(spark, odd, block_seconds):
     ref = analytics.bursts(keyed, 600, 3600)
     got = analytics.bursts(keyed, 600, block_seconds)
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
+
+
+def test_field_profile_and_extract_path(spark, odd, feeds_odd):
+    counts = defaultdict(Counter)
+
+    def walk(topic, doc, prefix):
+        for k, v in doc.items():
+            path = f"{prefix}.{k}" if prefix else k
+            counts[(topic, path)][bf.kind(v)] += 1
+            if isinstance(v, dict):
+                walk(topic, v, path)
+
+    for t in ("inventory_feed", "alarm_feed", "metric_feed"):
+        for r in bf.distinct(feeds_odd[t]):
+            d = bf.decode(r["value"])
+            if d is not None:
+                walk(r["topic"], d, "")
+    got = {(r.topic, r.path): (r.records, r.nulls, r.strings, r.numbers, r.booleans, r.objects, r.arrays)
+           for r in queries.document_field_profile(spark, odd).collect()}
+    exp = {k: (sum(c.values()), c["null"], c["string"], c["number"], c["boolean"], c["object"], c["array"])
+           for k, c in counts.items()}
+    assert got == exp
+    got = {_pos(r): (r.kind, r.text) for r in queries.extract_path(spark, odd).collect()}
+    for r in bf.distinct(feeds_odd["inventory_feed"]):
+        d = bf.decode(r["value"])
+        if d is None:
+            assert got[_pos(r)] == (None, None)
+            continue
+        v = bf.get(d, "$.topology.HOSTNAME")
+        k = bf.kind(v)
+        assert got[_pos(r)] == (k or "absent", v if k == "string" else None)
