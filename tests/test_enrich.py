@@ -72,3 +72,26 @@ def test_backfill_independent_of_bucket_width(spark, odd, bucket_seconds):
     expected = bf.enrich(_rows(odd, "inventory_feed"), _rows(odd, "alarm_feed"),
                          "$.topology.HOSTNAME", "$.alarmedObjectId")
     _check(got, expected)
+
+
+def test_write_profiles_one_output_per_profile(spark, odd, tmp_path):
+    from tidemark.plans import queries
+    written = queries.write_profiles(spark, odd, str(tmp_path / "out"))
+    assert len(written) == 3
+    total = sum(spark.read.parquet(w).count() for w in written)
+    assert total == queries.job_from_profile(spark, odd).count()
+    t = queries.Tables(spark, odd)
+    facts = t.alarms.unionByName(t.counters)
+    for p in t.profiles():
+        rej = spark.read.parquet(str(tmp_path / "out" / f"{p.out_topic}.rejects" / f"profile={p.profile}"))
+        assert rej.count() == enrich.rejects(t.inventory, facts, p, t.marks).count() > 0
+
+
+def test_topic_rows_carry_source_position(spark, odd):
+    from tidemark.plans import queries
+    from tidemark.streaming import jobs
+    rows = jobs.topic_rows(queries.job_alarms(spark, odd))
+    doubled = rows.drop("headers").unionByName(rows.drop("headers").limit(25))
+    assert jobs.dedup_by_source(doubled).count() == rows.count()
+    h = rows.select("headers").first()[0]
+    assert [x["key"] for x in h] == ["src_topic", "src_partition", "src_offset"]

@@ -146,3 +146,12 @@ def reason_counts(inventory: DataFrame, facts: DataFrame, profile: Profile,
     f = f.select(F.lit("fact").alias("side"), F.coalesce(f_reason, F.lit("keyed")).alias("reason"))
     return (d.unionByName(f).groupBy("side", "reason")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def write_output(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write enriched (or quarantined) rows to a folder, replacing an earlier run.
+
+    A backfill is rebuilt whole, so replacing is what makes a rerun safe; use
+    :func:`tidemark.streaming.tables.merge_by_key` to upsert into a kept table.
+    """
+    rows.write.mode("overwrite").format(fmt).save(path)

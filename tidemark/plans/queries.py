@@ -127,6 +127,24 @@ def job_from_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _union(outs)
 
 
+def write_profiles(spark: SparkSession, folder: str, out_root: str) -> list[str]:
+    """Run every profile and write its output under ``out_root/<out_topic>``.
+
+    Rejected records of each profile go to ``out_root/<out_topic>.rejects/<profile>``.
+    Returns the output folders written.
+    """
+    t = Tables(spark, folder)
+    facts = t.alarms.unionByName(t.counters)
+    written = []
+    for p in t.profiles():
+        out = f"{out_root}/{p.out_topic}/profile={p.profile}"
+        enrich.write_output(enrich.enrich(t.inventory, facts, p, t.marks), out)
+        enrich.write_output(enrich.rejects(t.inventory, facts, p, t.marks),
+                            f"{out_root}/{p.out_topic}.rejects/profile={p.profile}")
+        written.append(out)
+    return written
+
+
 def default_on_miss(spark: SparkSession, folder: str) -> DataFrame:
     """Alarms of the alarm job that found no inventory record and carry the default document."""
     return job_alarms(spark, folder).where(~F.col("matched"))

@@ -129,6 +129,24 @@ def topic_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select("topic", "partition", "offset", "value", headers.alias("headers"))
 
 
+def start_kafka(keyed: DataFrame, profile: profiles.Profile, brokers: str, checkpoint: str,
+                security: dict[str, str] | None = None, available_now: bool = False):
+    """Stream the enrichment into the profile's ``out_topic`` (needs the Kafka connector).
+
+    Spark's Kafka sink is at-least-once: a retried batch may write rows again.
+    Each record carries its source position in headers so that readers can
+    drop the copies (see :func:`dedup_by_source`). The record key stays empty.
+    """
+    out = topic_rows(live.enrich_stream(keyed, profile)).select("value", "headers")
+    opts = {"kafka.bootstrap.servers": brokers, "topic": profile.out_topic}
+    for k, v in (security or {}).items():
+        opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
+    w = (out.writeStream.format("kafka").options(**opts)
+         .option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def dedup_by_source(sink_rows: DataFrame) -> DataFrame:
     """One row per source (topic, partition, offset) of an at-least-once sink."""
     return sink_rows.dropDuplicates(feeds.POSITION).select(*SINK_SCHEMA.fieldNames())
