@@ -44,9 +44,6 @@ SKELETON_LEAVES = [f"{s}.{leaf}" for s, leaves in SKELETON_SECTIONS.items() for
 
 _PATH_RE = re.compile(r"^\$((\.[^.\[\]*?()@'\"$]+)|(\[\d+\]))*$")
 
-# A JSON string literal, matched without backtracking so long strings are safe.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
 
 def check_path(path: str) -> str:
     """Validate a key path: ``$`` then ``.name`` and ``[n]`` steps only.
@@ -59,10 +56,6 @@ def check_path(path: str) -> str:
     return path
 
 
-def _lit_path(path: str) -> Column:
-    return F.lit(check_path(path))
-
-
 def _ws_trim(c: Column) -> Column:
     return F.trim(c, F.lit(JSON_WS))
 

@@ -67,10 +67,6 @@ class Tables:
                 return p
         raise KeyError(f"no profile {name!r} in the profile table")
 
-    def facts_for(self, p: profiles.Profile) -> DataFrame:
-        """The fact feed table(s) that can hold the profile's fact topic."""
-        return self.alarms.unionByName(self.counters)
-
     def feeds(self) -> DataFrame:
         return self.inventory.unionByName(self.alarms).unionByName(self.counters)
 
