@@ -95,3 +95,30 @@ def test_topic_rows_carry_source_position(spark, odd):
     assert jobs.dedup_by_source(doubled).count() == rows.count()
     h = rows.select("headers").first()[0]
     assert [x["key"] for x in h] == ["src_topic", "src_partition", "src_offset"]
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_all_profiles_in_one_plan_equal_each_job(spark, request, where):
+    from tidemark.plans import queries
+    folder = request.getfixturevalue(where)
+    t = queries.Tables(spark, folder)
+    facts = t.alarms.unionByName(t.counters)
+    together = queries.job_from_profile(spark, folder)
+    cols = ["topic", "partition", "offset", "ts", "key", "matched", "dim_partition", "dim_offset", "value"]
+    for p in t.profiles():
+        alone = enrich.enrich(t.inventory, facts, p, t.marks).select(*cols)
+        mine = together.where(together.profile == p.profile).select(*cols)
+        assert mine.count() == alone.count()
+        assert mine.exceptAll(alone).count() == 0
+
+
+def test_reason_counts_in_one_pass_equal_per_profile(spark, odd):
+    from tidemark.plans import queries
+    t = queries.Tables(spark, odd)
+    facts = t.alarms.unionByName(t.counters)
+    got = {(r.profile, r.side, r.reason): r.records for r in queries.reject_counts(spark, odd).collect()}
+    exp = {}
+    for p in t.profiles():
+        for r in enrich.reason_counts(t.inventory, facts, p, t.marks).collect():
+            exp[(p.profile, r.side, r.reason)] = r.records
+    assert got == exp

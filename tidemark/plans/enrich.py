@@ -155,3 +155,93 @@ def write_output(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
     :func:`tidemark.streaming.tables.merge_by_key` to upsert into a kept table.
     """
     rows.write.mode("overwrite").format(fmt).save(path)
+
+
+_SEP = "\u0000"
+
+
+def _profile_rows(rows: DataFrame, marks: DataFrame | None, parts: list) -> DataFrame:
+    """One row per (record, applicable profile): ``profile, key, reason`` + payload column.
+
+    ``parts`` lists, per profile, ``(profile, topic, start, key, reason, payload)``
+    expressions over the decoded ``doc``. Each record is parsed once whatever
+    the number of profiles.
+    """
+    if marks is not None:
+        m = marks.select("topic", "partition", "start_offset").dropDuplicates(["topic", "partition"])
+        rows = rows.join(F.broadcast(m), ["topic", "partition"], "left")
+        after = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    else:
+        after = F.lit(True)
+    topics = sorted({t for _, t, *_ in parts})
+    staged = J.with_doc(rows.where(F.col("topic").isin(*topics))
+                        .select("topic", "partition", "offset", "ts", "value", after.alias("after")))
+    options = [F.when((F.col("topic") == topic) & (F.lit(start == "earliest") | F.col("after")),
+                      F.struct(F.lit(name).alias("profile"), key.alias("key"),
+                               reason.alias("reason"), payload.alias("payload")))
+               for name, topic, start, key, reason, payload in parts]
+    per = staged.select("topic", "partition", "offset", "ts",
+                        F.explode(F.filter(F.array(*options), lambda x: x.isNotNull())).alias("p"))
+    return per.select("topic", "partition", "offset", "ts", "p.*")
+
+
+def enrich_all(inventory: DataFrame, facts: DataFrame, profiles_: list[Profile],
+               marks: DataFrame | None = None, *, default_json: str = J.SKELETON_JSON,
+               bucket_seconds: int = asof.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Every profile in one plan: ``profile`` + the columns of :func:`enrich`.
+
+    Each record of a feed is parsed once and keyed for every profile that
+    reads its topic; a single as-of join on (profile, key) then serves all
+    profiles, so adding a profile adds no scan, parse or shuffle.
+    """
+    doc = F.col("doc")
+    dim_parts, fact_parts = [], []
+    for p in profiles_:
+        k, r = J.dimension_key(doc, p.dim_key_path)
+        dim_parts.append((p.profile, p.dim_topic, p.dim_start, k, r, J.encode(doc)))
+        k, r = J.fact_key(doc, p.fact_key_path, p.delimiter)
+        fact_parts.append((p.profile, p.fact_topic, p.fact_start, k, r,
+                           J.body_without(doc, p.target_field)))
+    composite = F.concat_ws(_SEP, "profile", "key")
+    dims = (_profile_rows(inventory, marks, dim_parts)
+            .where(F.col("reason").isNull() & F.col("key").isNotNull())
+            .select("partition", "offset", "ts", composite.alias("key"),
+                    F.col("payload").alias("dim_json"))
+            .distinct())
+    fs = (_profile_rows(facts, marks, fact_parts)
+          .where(F.col("reason").isNull() & F.col("key").isNotNull())
+          .select("topic", "partition", "offset", "ts", "profile", composite.alias("key"),
+                  F.col("key").alias("plain_key"), F.col("payload").alias("body"))
+          .distinct())
+    joined = asof.asof_join(fs, dims, bucket_seconds)
+    attached = F.coalesce(F.col("dim_json"), F.lit(default_json))
+    by_target: dict[str, list[str]] = {}
+    for p in profiles_:
+        by_target.setdefault(p.target_field, []).append(p.profile)
+    value = None
+    for target, names in by_target.items():
+        part = J.append_field(F.col("body"), target, attached)
+        value = part if value is None else F.when(F.col("profile").isin(*names), part).otherwise(value)
+    return joined.select("profile", "topic", "partition", "offset", "ts",
+                         F.col("plain_key").alias("key"), "matched", "dim_partition",
+                         "dim_offset", value.alias("value"))
+
+
+def reason_counts_all(inventory: DataFrame, facts: DataFrame, profiles_: list[Profile],
+                      marks: DataFrame | None = None) -> DataFrame:
+    """Records read per profile, side and reason ('keyed' for usable ones), in one pass."""
+    doc = F.col("doc")
+    none = F.lit(None).cast("string")
+    dim_parts, fact_parts = [], []
+    for p in profiles_:
+        k, r = J.dimension_key(doc, p.dim_key_path)
+        dim_parts.append((p.profile, p.dim_topic, p.dim_start, k, r, none))
+        k, r = J.fact_key(doc, p.fact_key_path, p.delimiter)
+        fact_parts.append((p.profile, p.fact_topic, p.fact_start, k, r, none))
+    reason = F.coalesce(F.col("reason"), F.lit("keyed")).alias("reason")
+    d = _profile_rows(inventory, marks, dim_parts).select(
+        "profile", F.lit("dimension").alias("side"), "topic", "partition", "offset", reason)
+    f = _profile_rows(facts, marks, fact_parts).select(
+        "profile", F.lit("fact").alias("side"), "topic", "partition", "offset", reason)
+    return (d.unionByName(f).distinct()
+            .groupBy("profile", "side", "reason").agg(F.count(F.lit(1)).alias("records")))

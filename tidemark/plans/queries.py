@@ -116,11 +116,7 @@ def backfill_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def job_from_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile of the profile table, each with its own topics, paths and target field."""
     t = Tables(spark, folder)
-    facts = t.alarms.unionByName(t.counters)
-    outs = [enrich.enrich(t.inventory, facts, p, t.marks)
-            .select(F.lit(p.profile).alias("profile"), *enrich.OUTPUT_COLUMNS)
-            for p in t.profiles()]
-    return _union(outs)
+    return enrich.enrich_all(t.inventory, t.alarms.unionByName(t.counters), t.profiles(), t.marks)
 
 
 def write_profiles(spark: SparkSession, folder: str, out_root: str) -> list[str]:
@@ -155,11 +151,8 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed and rejected records per profile, side and reason."""
     t = Tables(spark, folder)
-    facts = t.alarms.unionByName(t.counters)
-    return _union([
-        enrich.reason_counts(t.inventory, facts, p, t.marks)
-        .select(F.lit(p.profile).alias("profile"), "side", "reason", "records")
-        for p in t.profiles()])
+    return enrich.reason_counts_all(t.inventory, t.alarms.unionByName(t.counters),
+                                    t.profiles(), t.marks)
 
 
 def enrichment_overwrites(spark: SparkSession, folder: str) -> DataFrame:
