@@ -234,3 +234,16 @@ def test_field_profile_and_extract_path(spark, odd, feeds_odd):
         v = bf.get(d, "$.topology.HOSTNAME")
         k = bf.kind(v)
         assert got[_pos(r)] == (k or "absent", v if k == "string" else None)
+
+
+def test_versions_extend_incrementally(spark, odd):
+    from pyspark.sql import functions as F
+    from tidemark.operators import inventory
+    t = queries.Tables(spark, odd)
+    inv = t.inventory
+    cut = inv.agg(F.percentile_approx("offset", 0.6)).first()[0]
+    first = inventory.versions(inv.where(F.col("offset") < cut))
+    extended = inventory.extend_versions(first, inv.where(F.col("offset") >= cut))
+    full = inventory.versions(inv)
+    assert extended.count() == full.count()
+    assert extended.exceptAll(full).count() == 0

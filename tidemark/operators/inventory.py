@@ -63,6 +63,30 @@ def versions(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     )
 
 
+def extend_versions(current: DataFrame, new_records: DataFrame,
+                    path: str = keys.DIM_PATH) -> DataFrame:
+    """A versions table after new inventory records arrive, recomputing only touched keys.
+
+    ``current`` has the columns of :func:`versions`. Versions of keys with no
+    new record are kept as they are; for the others the old versions (whose
+    ``valid_from`` is their ts) and the new keyed records are ordered again.
+    Merge the result into the kept table by (partition, offset).
+    """
+    fresh = keyed_inventory(new_records, path).select("key", "partition", "offset", "ts")
+    touched = fresh.select("key").distinct()
+    old = (current.join(touched, "key")
+           .select("key", "partition", "offset", F.col("valid_from").alias("ts")))
+    rows = old.unionByName(fresh).dropDuplicates(["partition", "offset"])
+    w = Window.partitionBy("key").orderBy(*_ORDER)
+    redone = rows.select(
+        "key", "partition", "offset",
+        F.row_number().over(w).cast("int").alias("version"),
+        F.col("ts").alias("valid_from"),
+        F.lead("ts").over(w).alias("valid_to"),
+        F.lead("offset").over(w).isNull().alias("is_current"))
+    return current.join(touched, "key", "left_anti").unionByName(redone)
+
+
 def churn(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """Per key: versions, distinct device ids, first/last ts and raw spellings."""
     k = keyed_inventory(feed, path, distinct=False)
