@@ -135,12 +135,18 @@ def freshness(feed: DataFrame, marks: DataFrame) -> DataFrame:
         F.count(F.when(after, 1)).alias("after_mark"))
 
 
+def _small_distinct(df: DataFrame) -> DataFrame:
+    """Each record once, after parsing: landed copies are identical, so are their derived
+    columns, and de-duplicating those small rows shuffles no payloads."""
+    return df.distinct()
+
+
 def keyed_positions(feed: DataFrame, side: str, path: str, delimiter: str = "/") -> DataFrame:
     """Each record once with its key (null when rejected): topic, partition, offset, ts, key."""
-    rec = feeds.distinct_records(feed)
+    rec = feed.select(*feeds.POSITION, "ts", "value")
     k = keys.keyed_dimensions(rec, path) if side == "dimension" else \
         keys.keyed_facts(rec, path, delimiter)
-    return k.select("topic", "partition", "offset", "ts", "key")
+    return _small_distinct(k.select("topic", "partition", "offset", "ts", "key"))
 
 
 def partition_skew(keyed: DataFrame) -> DataFrame:
@@ -170,28 +176,30 @@ def hot_keys(keyed: DataFrame, k: int = 20) -> DataFrame:
 
 def decode_report(feed: DataFrame) -> DataFrame:
     """Per record: 'object' or 'malformed', and the number of distinct top-level names."""
-    d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
+    d = J.with_doc(feed.select(*feeds.POSITION, "value"))
     n = F.size(F.map_keys(F.col("doc").try_cast("map<string,variant>")))
-    return d.select(*feeds.POSITION,
-                    F.when(F.col("doc").isNotNull(), "object").otherwise("malformed").alias("status"),
-                    F.when(F.col("doc").isNotNull(), n).cast("int").alias("field_count"))
+    return _small_distinct(d.select(
+        *feeds.POSITION,
+        F.when(F.col("doc").isNotNull(), "object").otherwise("malformed").alias("status"),
+        F.when(F.col("doc").isNotNull(), n).cast("int").alias("field_count")))
 
 
 def path_report(feed: DataFrame, path: str) -> DataFrame:
     """Per record: JSON kind at ``path`` ('absent' when not found; null when malformed) and its text."""
-    d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
+    d = J.with_doc(feed.select(*feeds.POSITION, "value"))
     v = J.extract(F.col("doc"), path)
     kind = (F.when(F.col("doc").isNull(), F.lit(None).cast("string"))
             .when(v.isNull(), F.lit("absent"))
             .otherwise(J.json_kind(v)))
-    return d.select(*feeds.POSITION, kind.alias("kind"), J.string_at(F.col("doc"), path).alias("text"))
+    return _small_distinct(d.select(*feeds.POSITION, kind.alias("kind"),
+                                    J.string_at(F.col("doc"), path).alias("text")))
 
 
 def key_report(feed: DataFrame, side: str, path: str, delimiter: str = "/") -> DataFrame:
-    rec = feeds.distinct_records(feed).select(*feeds.POSITION, "value")
+    rec = feed.select(*feeds.POSITION, "value")
     k = keys.keyed_dimensions(rec, path) if side == "dimension" else \
         keys.keyed_facts(rec, path, delimiter)
-    return k.select(*feeds.POSITION, "key", "reason")
+    return _small_distinct(k.select(*feeds.POSITION, "key", "reason"))
 
 
 def encode_report(feed: DataFrame) -> DataFrame:
@@ -281,9 +289,11 @@ def duplicate_names(feed: DataFrame) -> DataFrame:
     the re-encoded document (where repeats are already merged) selects the
     few candidate records; only those are walked in Python to list the names.
     """
-    d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
+    d = J.with_doc(feed.select(*feeds.POSITION, "value"))
     d = d.where(F.col("doc").isNotNull())
     cand = d.where(_name_count(F.col("value")) > _name_count(J.encode(F.col("doc"))))
+    # Only the few candidates are de-duplicated (and shuffled with their payload).
+    cand = feeds.distinct_records(cand.select(*feeds.POSITION, "value"))
     found = cand.select(*feeds.POSITION, _duplicate_names(F.col("value")).alias("d"))
     return (found.where(F.col("d.occurrences") > 0)
             .select(*feeds.POSITION, "d.names", "d.occurrences"))
@@ -291,12 +301,12 @@ def duplicate_names(feed: DataFrame) -> DataFrame:
 
 def value_problems(feed: DataFrame, path: str = "$.value") -> DataFrame:
     """Counter records whose value is absent, JSON null or not a number."""
-    d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
+    d = J.with_doc(feed.select(*feeds.POSITION, "value"))
     d = d.where(F.col("doc").isNotNull())
     v = J.extract(F.col("doc"), path)
     problem = F.when(v.isNull(), "absent").otherwise(J.json_kind(v))
-    return (d.select(*feeds.POSITION, problem.alias("problem"))
-            .where(F.col("problem") != "number"))
+    return _small_distinct(d.select(*feeds.POSITION, problem.alias("problem"))
+                           .where(F.col("problem") != "number"))
 
 
 def repeated_ids(feed: DataFrame, path: str = "$.id") -> DataFrame:

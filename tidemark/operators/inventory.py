@@ -51,7 +51,8 @@ def as_of(feed: DataFrame, at, path: str = keys.DIM_PATH) -> DataFrame:
 
 def versions(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """Validity history: one row per keyed record with version, valid_from, valid_to, is_current."""
-    k = keyed_inventory(feed, path)
+    k = keyed_inventory(feed, path, distinct=False).select(
+        "key", "partition", "offset", "ts").distinct()
     w = Window.partitionBy("key").orderBy(*_ORDER)
     nxt = F.lead("ts").over(w)
     return k.select(
@@ -104,9 +105,9 @@ def churn(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
 
 def replacements(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """Consecutive versions of a key whose integer ``device.id`` differs (null differs from any id)."""
-    k = keyed_inventory(feed, path).select(
+    k = keyed_inventory(feed, path, distinct=False).select(
         "key", "partition", "offset", "ts",
-        J.integer_at(F.col("doc"), "$.device.id").alias("new_id"))
+        J.integer_at(F.col("doc"), "$.device.id").alias("new_id")).distinct()
     w = Window.partitionBy("key").orderBy(*_ORDER)
     pairs = k.select("*", F.lag("new_id").over(w).alias("old_id"),
                      F.lag("offset").over(w).isNotNull().alias("has_prev"))
@@ -153,9 +154,9 @@ def case_variants(inventory: DataFrame, alarms: DataFrame, dim_path: str = keys.
 
 def tombstones(feed: DataFrame) -> DataFrame:
     """Null payloads per message key, and whether the key carried data after the last one."""
-    rec = feeds.distinct_records(feed)
+    rec = feed.select(*_ORDER, "msg_key", F.col("value").isNull().alias("tomb")).distinct()
     pos = F.struct(*_ORDER)
-    is_tomb = F.col("value").isNull()
+    is_tomb = F.col("tomb")
     agg = rec.groupBy("msg_key").agg(
         F.count(F.when(is_tomb, 1)).alias("tombstones"),
         F.max(F.when(is_tomb, pos)).alias("last_tomb"),

@@ -327,8 +327,8 @@ def inventory_field_changes(spark: SparkSession, folder: str) -> DataFrame:
 def key_case_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Host keys arriving under several raw spellings."""
     t = Tables(spark, folder)
-    return inventory.case_variants(feeds.distinct_records(t.inventory),
-                                   feeds.distinct_records(t.alarms))
+    # Only distinct (key, spelling) pairs matter, so landed copies need no removal.
+    return inventory.case_variants(t.inventory, t.alarms)
 
 
 def tombstone_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,16 +454,16 @@ def alarm_impact_by_root(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyed_alarms(spark, folder) -> DataFrame:
     t = Tables(spark, folder)
-    k = keys.usable(keys.keyed_facts(feeds.distinct_records(t.alarms), keys.ALARM_PATH))
+    k = keys.usable(keys.keyed_facts(t.alarms, keys.ALARM_PATH))
     return k.select("topic", "partition", "offset", "ts", "key",
-                    analytics.severity().alias("severity"))
+                    analytics.severity().alias("severity")).distinct()
 
 
 def _keyed_counters(spark, folder) -> DataFrame:
     t = Tables(spark, folder)
-    k = keys.usable(keys.keyed_facts(feeds.distinct_records(t.counters), keys.COUNTER_PATH))
+    k = keys.usable(keys.keyed_facts(t.counters, keys.COUNTER_PATH))
     return k.select("topic", "partition", "offset", "ts", "key",
-                    *[c.alias(n) for n, c in _counter_values().items()])
+                    *[c.alias(n) for n, c in _counter_values().items()]).distinct()
 
 
 def alarm_counts_by_window(spark: SparkSession, folder: str) -> DataFrame:
