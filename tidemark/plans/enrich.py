@@ -19,7 +19,8 @@ from tidemark.sources import feeds
 OUTPUT_COLUMNS = ["topic", "partition", "offset", "ts", "key", "matched",
                   "dim_partition", "dim_offset", "value"]
 
-# Fact reasons that crash the original job, and dimension reasons likewise.
+# Reasons that stop a strict run: facts whose key is null, not a string or has no
+# delimiter, and dimensions whose key is not a string.
 STRICT_FACT_REASONS = ("key_null", "key_not_string", "no_delimiter")
 STRICT_DIM_REASONS = ("key_not_string",)
 
