@@ -247,3 +247,26 @@ def anomaly_scores(history: DataFrame, recent: DataFrame, threshold: float = 3.5
                     score.alias("score"),
                     F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("anomalous"),
                     *keep)
+
+
+def device_alarm_load(snap: DataFrame, keyed_alarms: DataFrame) -> DataFrame:
+    """Alarm load of every current inventory device, with its vendor, model and region.
+
+    Alarms are counted per host first (map-side combined, so a hot host is one
+    partial count per task) and only then joined to the one-row-per-host
+    snapshot; devices without alarms get zero.
+    """
+    load = keyed_alarms.groupBy("key").agg(
+        F.count(F.lit(1)).alias("alarms"),
+        F.count(F.when(F.col("severity") == "CRITICAL", 1)).alias("critical"),
+        F.min("ts").alias("first_alarm"), F.max("ts").alias("last_alarm"))
+    d = J.with_doc(snap.select("key", "value"))
+    devices = d.select("key",
+                       J.string_at(F.col("doc"), "$.general.VENDOR").alias("vendor"),
+                       J.string_at(F.col("doc"), "$.topology.MODELO").alias("model"),
+                       J.string_at(F.col("doc"), "$.location.REGIONAL").alias("regional"))
+    j = devices.join(load, "key", "left")
+    return j.select("key", "vendor", "model", "regional",
+                    F.coalesce("alarms", F.lit(0)).alias("alarms"),
+                    F.coalesce("critical", F.lit(0)).alias("critical"),
+                    "first_alarm", "last_alarm")

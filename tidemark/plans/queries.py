@@ -481,6 +481,12 @@ def metric_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.metric_windows(_keyed_counters(spark, folder))
 
 
+def alarms_per_device(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarm load per current inventory device, with vendor, model and region."""
+    return analytics.device_alarm_load(inventory_snapshot(spark, folder),
+                                       _keyed_alarms(spark, folder))
+
+
 def _keyed_facts_both(spark, folder) -> DataFrame:
     return _fact_positions(Tables(spark, folder)).where(F.col("key").isNotNull())
 
