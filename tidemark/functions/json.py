@@ -92,21 +92,21 @@ def with_doc(df, value: str = "value", name: str = "doc"):
     return df.select("*", F.explode(F.array(decode(F.col(value)))).alias(name))
 
 
+# Head of a variant's type name and the JSON kind it stands for; any other
+# head (BIGINT, DECIMAL, DOUBLE, ...) is a number.
+_KIND_OF_TYPE = {"VOID": "null", "OBJECT": "object", "ARRAY": "array",
+                 "STRING": "string", "BOOLEAN": "boolean"}
+
+
 def json_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: null, string, number, boolean, object or array.
 
-    SQL NULL (an absent value) stays SQL NULL.
+    SQL NULL (an absent value) stays SQL NULL. The kind is read from the head
+    of the value's type name, so one lookup covers every kind.
     """
     head = F.split(F.schema_of_variant(v), "<", 2).getItem(0)
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(head == "OBJECT", F.lit("object"))
-        .when(head == "ARRAY", F.lit("array"))
-        .when(head == "STRING", F.lit("string"))
-        .when(head == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_OF_TYPE.items() for x in pair])
+    return F.when(v.isNotNull(), F.coalesce(F.element_at(kinds, head), F.lit("number")))
 
 
 def extract(doc: Column, path: str) -> Column:
