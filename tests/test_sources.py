@@ -37,3 +37,20 @@ def test_tail_keeps_unmarked_partitions_whole(spark):
     marks = spark.createDataFrame([("t", 0, 9, ts)], feeds.MARKS_SCHEMA)
     got = sorted((r.partition, r.offset) for r in feeds.tail(feed, marks).collect())
     assert got == [(0, 9), (0, 12), (1, 3)]
+
+
+def test_validation_gate_fails_on_schema_violations(spark):
+    from tidemark.operators import feed_health
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up landed rows: a conflicting copy, a negative offset and a foreign topic.
+    rows = [("t", 0, 1, ts, None, "{}"), ("t", 0, 1, ts, None, '{"a":1}'),
+            ("t", 0, -5, ts, None, None), ("u", 0, 2, ts, "k", "{}"), ("t", 1, 3, ts, None, "{}")]
+    report = feed_health.validation(spark.createDataFrame(rows, feeds.FEED_SCHEMA), "x")
+    got = {r.check_name: r.violations for r in report.collect()}
+    assert got == {"null_topic": 0, "null_partition": 0, "null_offset": 0, "null_ts": 0,
+                   "negative_offset": 1, "negative_partition": 0, "conflicting_copy": 2,
+                   "foreign_topic": 1}
+    with pytest.raises(ValueError, match="negative_offset"):
+        feed_health.assert_valid(report)
+    clean = feed_health.validation(spark.createDataFrame(rows[:2], feeds.FEED_SCHEMA), "x")
+    feed_health.assert_valid(clean)
