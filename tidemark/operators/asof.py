@@ -8,7 +8,7 @@ Plan, designed so that one hot key does not land in one task:
 
 1. ``versions``: each dimension record gets ``next_ts``, the ``ts`` of the next
    version of its key, so it is valid on ``[ts, next_ts)``. Only dimension rows
-   (few per key) are windowed.
+   are windowed, per (key, time block).
 2. Facts are placed in time buckets. For every (key, bucket) that has facts the
    candidate versions are the ones starting in that bucket plus the single
    version carried in from earlier buckets. The carry-in is found by a window
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
+from tidemark.operators import ordering
 
 DEFAULT_BUCKET_SECONDS = 3600
 
@@ -37,15 +38,13 @@ def bucket_of(ts, bucket_seconds: int):
 
 
 def versions(dims: DataFrame) -> DataFrame:
-    """Dimension rows (key, ts, partition, offset, ...) with ``next_ts`` and ``version``.
+    """Dimension rows (key, ts, partition, offset, ...) with ``next_ts``.
 
     ``next_ts`` is null for the current version; a version replaced at its own
-    ``ts`` has an empty validity interval.
+    ``ts`` has an empty validity interval. The next version is found per (key,
+    time block), so a key with very many versions is not sorted in one task.
     """
-    w = Window.partitionBy("key").orderBy("ts", "partition", "offset")
-    return (dims
-            .withColumn("next_ts", F.lead("ts").over(w))
-            .withColumn("version", F.row_number().over(w)))
+    return ordering.with_neighbour(dims, ["ts"], "next_", "next").drop("next_exists")
 
 
 def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int,

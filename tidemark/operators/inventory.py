@@ -2,17 +2,18 @@
 
 All aggregations here group by host key. They are written as aggregates with
 partial (map-side) combination wherever the result allows it, so a key with
-many versions is pre-aggregated before the shuffle; windows are used only over
-the versions of one key.
+many versions is pre-aggregated before the shuffle. Orderings within a key (versions,
+previous and next records) are windowed per (key, time block) with block summaries
+carried across, so no key is sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
-from tidemark.operators import keys
+from tidemark.operators import keys, ordering
 from tidemark.sources import feeds
 
 SECTIONS = list(J.SKELETON_SECTIONS)
@@ -53,15 +54,14 @@ def versions(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """Validity history: one row per keyed record with version, valid_from, valid_to, is_current."""
     k = keyed_inventory(feed, path, distinct=False).select(
         "key", "partition", "offset", "ts").distinct()
-    w = Window.partitionBy("key").orderBy(*_ORDER)
-    nxt = F.lead("ts").over(w)
-    return k.select(
-        "key", "partition", "offset",
-        F.row_number().over(w).cast("int").alias("version"),
-        F.col("ts").alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead("offset").over(w).isNull().alias("is_current"),
-    )
+    return _validity(k)
+
+
+def _validity(k: DataFrame) -> DataFrame:
+    """Version number and validity interval of (key, partition, offset, ts) rows."""
+    v = ordering.with_neighbour(ordering.with_position(k), ["ts"], "next_", "next")
+    return v.select("key", "partition", "offset", "version", F.col("ts").alias("valid_from"),
+                    F.col("next_ts").alias("valid_to"), (~F.col("next_exists")).alias("is_current"))
 
 
 def extend_versions(current: DataFrame, new_records: DataFrame,
@@ -78,13 +78,7 @@ def extend_versions(current: DataFrame, new_records: DataFrame,
     old = (current.join(touched, "key")
            .select("key", "partition", "offset", F.col("valid_from").alias("ts")))
     rows = old.unionByName(fresh).dropDuplicates(["partition", "offset"])
-    w = Window.partitionBy("key").orderBy(*_ORDER)
-    redone = rows.select(
-        "key", "partition", "offset",
-        F.row_number().over(w).cast("int").alias("version"),
-        F.col("ts").alias("valid_from"),
-        F.lead("ts").over(w).alias("valid_to"),
-        F.lead("offset").over(w).isNull().alias("is_current"))
+    redone = _validity(rows)
     return current.join(touched, "key", "left_anti").unionByName(redone)
 
 
@@ -108,20 +102,16 @@ def replacements(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     k = keyed_inventory(feed, path, distinct=False).select(
         "key", "partition", "offset", "ts",
         J.integer_at(F.col("doc"), "$.device.id").alias("new_id")).distinct()
-    w = Window.partitionBy("key").orderBy(*_ORDER)
-    pairs = k.select("*", F.lag("new_id").over(w).alias("old_id"),
-                     F.lag("offset").over(w).isNotNull().alias("has_prev"))
-    return (pairs.where(F.col("has_prev") & ~F.col("old_id").eqNullSafe(F.col("new_id")))
+    pairs = ordering.with_neighbour(k, ["new_id"], "prev_", "prev")
+    pairs = pairs.withColumnRenamed("prev_new_id", "old_id")
+    return (pairs.where(F.col("prev_exists") & ~F.col("old_id").eqNullSafe(F.col("new_id")))
             .select("key", "partition", "offset", "ts", "old_id", "new_id"))
 
 
 def field_changes(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """For every version after a key's first: the top-level fields that changed, sorted."""
     k = keyed_inventory(feed, path).select("key", "partition", "offset", "ts", "value")
-    w = Window.partitionBy("key").orderBy(*_ORDER)
-    pairs = k.select("*", F.lag("value").over(w).alias("prev_value"),
-                     F.lag("offset").over(w).isNotNull().alias("has_prev"))
-    pairs = pairs.where("has_prev")
+    pairs = ordering.with_neighbour(k, ["value"], "prev_", "prev").where("prev_exists")
     cur = J.decode(F.col("value")).try_cast("map<string,variant>")
     prev = J.decode(F.col("prev_value")).try_cast("map<string,variant>")
     pairs = pairs.select("key", "partition", "offset", "ts", cur.alias("cur"), prev.alias("prev"))
