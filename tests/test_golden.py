@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 import golden
 from tidemark.plans import enrich, profiles
