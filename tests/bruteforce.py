@@ -144,3 +144,31 @@ def enrich(inv_rows, fact_rows, dim_path, fact_path, delim="/", target="enrichme
             "value": body,
         })
     return out
+
+
+def enrich_triggers(triggers, dim_path, fact_path, delim="/"):
+    """Like :func:`enrich`, but over micro-batches: each batch sorted on its own, the
+    lookup carried from one batch to the next. ``triggers`` is a list of (inv, facts)."""
+    state = {}
+    out = []
+    for inv_rows, fact_rows in triggers:
+        events = []
+        for r in distinct(inv_rows):
+            doc = decode(r["value"])
+            k, reason = dim_key(doc, dim_path)
+            if reason is None:
+                events.append((r["ts"], 0, r["partition"], r["offset"], k, r))
+        for r in distinct(fact_rows):
+            doc = decode(r["value"])
+            k, reason = fact_key(doc, fact_path, delim)
+            if reason is None:
+                events.append((r["ts"], 1, r["partition"], r["offset"], k, r))
+        events.sort(key=lambda e: e[:4])
+        for ts, side, part, off, k, r in events:
+            if side == 0:
+                state[k] = r
+            else:
+                hit = state.get(k)
+                out.append({"offset": r["offset"], "matched": hit is not None,
+                            "dim_offset": hit["offset"] if hit else None})
+    return out

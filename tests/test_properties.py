@@ -48,3 +48,39 @@ def test_asof_join_equals_forward_fill(spark, events, bucket):
     exp = {r["offset"]: (r["matched"], r["dim_offset"])
            for r in bf.enrich(as_rows(inv), as_rows(facts), p.dim_key_path, p.fact_key_path)}
     assert {r.offset: (r.matched, r.dim_offset) for r in got} == exp
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(event, min_size=2, max_size=30), split=st.floats(0.1, 0.9))
+def test_stream_over_two_triggers_equals_trigger_aware_fill(spark, tmp_path_factory, events, split):
+    from tidemark.streaming import enrich as live
+    tmp = tmp_path_factory.mktemp("prop")
+    rows = []
+    for i, (is_dim, host, minute, part) in enumerate(events):
+        ts = BASE + dt.timedelta(minutes=minute)
+        topic = "inv.device.snapshot" if is_dim else "fm.alarm.events"
+        body = {"topology": {"HOSTNAME": host}} if is_dim else {"alarmedObjectId": f"{host}/x"}
+        rows.append((topic, part, 100 + i, ts, None, json.dumps(body)))
+    cut = max(1, int(len(rows) * split))
+    arrivals = [rows[:cut], rows[cut:]]
+    p = profiles.ALARMS
+    for i, batch in enumerate(arrivals):
+        if not batch:
+            continue
+        spark.createDataFrame(batch, feeds.FEED_SCHEMA).coalesce(1).write.parquet(str(tmp / "in" / f"a={i}"))
+        landed = (spark.readStream.format("parquet").schema(feeds.FEED_SCHEMA)
+                  .option("recursiveFileLookup", "true").load(str(tmp / "in")))
+        live.start(live.keyed_union(landed, landed, p), p, str(tmp / "out"),
+                   str(tmp / "ck")).awaitTermination()
+    got = {r.offset: (r.matched, r.dim_offset) for r in live.read_output(spark, str(tmp / "out")).collect()}
+
+    def as_rows(batch, dims):
+        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return [dict(topic=r[0], partition=r[1], offset=r[2],
+                     ts=(r[3] - epoch) // dt.timedelta(microseconds=1), msg_key=None, value=r[5])
+                for r in batch if (r[0] == "inv.device.snapshot") == dims]
+
+    triggers = [(as_rows(b, True), as_rows(b, False)) for b in arrivals if b]
+    exp = {r["offset"]: (r["matched"], r["dim_offset"])
+           for r in bf.enrich_triggers(triggers, p.dim_key_path, p.fact_key_path)}
+    assert got == exp
