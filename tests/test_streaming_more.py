@@ -86,3 +86,12 @@ def test_merge_is_idempotent(spark, odd, tmp_path):
     assert out.exceptAll(rows).count() == 0
     got = {json.loads(r.value)["id"] for r in out.limit(5).collect() if "id" in json.loads(r.value)}
     assert got
+
+
+def test_value_only_sink_holds_the_job_values(spark, odd):
+    sink = jobs.sink_exactly_once(spark, odd)
+    assert sink.columns == ["value"]
+    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in sink.collect())
+    exp = sorted(json.dumps(json.loads(r.value), sort_keys=True)
+                 for r in queries.job_alarms(spark, odd).select("value").collect())
+    assert got == exp

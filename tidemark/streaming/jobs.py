@@ -102,8 +102,14 @@ def cold_start_seeded(spark: SparkSession, folder: str, cut: DataFrame | None =
 
 
 def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched alarm values as committed by the exactly-once file sink."""
-    return enrich_asof_stream(spark, folder).select("value")
+    """The enriched alarm documents as committed by an exactly-once, value-only file sink."""
+    t = Tables(spark, folder)
+    p = t.profile("alarms")
+    run = session.run_folder(spark, "sink")
+    inv, fac = live.file_sources(spark, folder, "inventory_feed.parquet", "alarm_feed.parquet")
+    live.start(live.keyed_union(inv, fac, p, t.marks), p, f"{run}/out", f"{run}/checkpoint",
+               value_only=True).awaitTermination()
+    return spark.read.schema("value STRING").parquet(f"{run}/out")
 
 
 # ---------------------------------------------------------------- at-least-once topic sink
