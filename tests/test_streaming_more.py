@@ -95,3 +95,21 @@ def test_value_only_sink_holds_the_job_values(spark, odd):
     exp = sorted(json.dumps(json.loads(r.value), sort_keys=True)
                  for r in queries.job_alarms(spark, odd).select("value").collect())
     assert got == exp
+
+
+def test_strict_stream_commits_nothing_for_the_failing_trigger(spark, tmp_path):
+    import pytest
+    inv, alarms = golden.feed_rows()
+    clean = [r for r in inv + alarms if r[2] - 1000 <= 5]
+    bad = [r for r in inv + alarms if 5 < r[2] - 1000 <= 20]      # row 20 has no delimiter
+    p = profiles.ALARMS
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    landed = _land(spark, tmp_path / "landing", 0, clean)
+    live.start(live.keyed_union(landed, landed, p, strict=True), p, out, ck).awaitTermination()
+    first = live.read_output(spark, out).count()
+    assert first == 3
+    landed = _land(spark, tmp_path / "landing", 1, bad)
+    q = live.start(live.keyed_union(landed, landed, p, strict=True), p, out, ck)
+    with pytest.raises(Exception, match="no_delimiter|key_null|key_not_string"):
+        q.awaitTermination()
+    assert live.read_output(spark, out).count() == first
