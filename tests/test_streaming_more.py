@@ -113,3 +113,19 @@ def test_strict_stream_commits_nothing_for_the_failing_trigger(spark, tmp_path):
     with pytest.raises(Exception, match="no_delimiter|key_null|key_not_string"):
         q.awaitTermination()
     assert live.read_output(spark, out).count() == first
+
+
+def test_alarm_rate_stream_counts_closed_windows_once(spark, tmp_path):
+    base = golden.BASE
+    # Made-up alarms: two windows, one landed copy arriving in a later trigger.
+    a = [("fm.alarm.events", 0, 10 + i, base + dt.timedelta(minutes=i), None,
+          '{"alarmedObjectId":"h/1","perceivedSeverity":"MAJOR"}') for i in range(8)]
+    late = [("fm.alarm.events", 0, 40, base + dt.timedelta(hours=2), None,
+             '{"alarmedObjectId":"h/1","perceivedSeverity":"MINOR"}')]
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, rows in enumerate([a, [a[1]] + late]):
+        stream = _land(spark, tmp_path / "landing", i, rows)
+        (jobs.alarm_rate(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start().awaitTermination())
+    got = {(r.window_start.minute, r.severity): r.alarms for r in spark.read.parquet(out).collect()}
+    assert got == {(0, "MAJOR"): 5, (5, "MAJOR"): 3}

@@ -270,13 +270,16 @@ def alarm_rate(alarm_stream: DataFrame, lateness: str = "10 minutes") -> DataFra
     """Five-minute alarm counts per severity, final once the watermark passes the window.
 
     Records later than ``lateness`` behind the newest ts seen are dropped, as
-    the lateness bound says; each window is emitted once, in append mode.
+    the lateness bound says; each window is emitted once, in append mode. A
+    landed copy arriving within the bound is counted once: de-duplication by
+    position keeps state only as long as the watermark allows.
     """
-    k = keys.usable(keys.keyed_facts(alarm_stream, keys.ALARM_PATH))
+    alarms = (alarm_stream.withWatermark("ts", lateness)
+              .dropDuplicatesWithinWatermark(feeds.POSITION))
+    k = keys.usable(keys.keyed_facts(alarms, keys.ALARM_PATH))
     k = k.select("ts", "key", J.string_at(F.col("doc"), "$.perceivedSeverity").alias("severity"))
     w = F.window("ts", "5 minutes")
-    return (k.withWatermark("ts", lateness)
-            .groupBy(w.alias("w"), "severity")
+    return (k.groupBy(w.alias("w"), "severity")
             .agg(F.count(F.lit(1)).alias("alarms"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "severity", "alarms"))
