@@ -1,0 +1,34 @@
+"""Connected components of a link table, for graphs larger than one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """Map every node of the links (a, b) to the smallest node it reaches: (node, component).
+
+    Alternates the large-star and small-star steps: each node passes its smallest neighbour
+    on to its larger, then to its smaller neighbours, until every component is a star around
+    its smallest node. Only minima per node are aggregated, so a node with any number of
+    links is never gathered in one task.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    edges, before = edges.checkpoint(), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        large = large.where("u <> v").distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            smallest.select("u", F.col("m").alias("v"))
+        )
+        edges = small.where("u <> v").distinct().checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        before = state
