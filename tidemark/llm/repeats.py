@@ -58,6 +58,8 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         out: dict[str, list] = {"anchor": [], "content": [], "id": [], "start": [], "words": []}
         for id_, text, shared, busy in zip(*(batch.column(k) for k in range(4)), strict=True):
             words = word_hashes(text.as_py())
+            # Half of each word's hash is enough to tell passages around one anchor apart.
+            short = words.astype(np.uint32)
             low, high = _extremes(words, length)
             wanted = np.isin(low, np.array(shared.as_py(), np.int64).view(np.uint64))
             # An anchor with very many surroundings is divided further by the largest phrase.
@@ -66,7 +68,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             edges = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (wanted[1:] != wanted[:-1]), [True])))
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 if wanted[a]:
-                    stretch = words[a : b + length - 1].tobytes()
+                    stretch = short[a : b + length - 1].tobytes()
                     out["anchor"].append(key[a].view(np.int64))
                     out["content"].append(hashlib.blake2b(stretch, digest_size=16).digest())
                     out["id"].append(id_.as_py())
@@ -96,7 +98,7 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 contents, texts, owners, size = [], [], [], 0
             anchor = key
             contents.append(content)
-            texts.append(np.frombuffer(words, np.uint64))
+            texts.append(mixed(np.frombuffer(words, np.uint32).astype(np.uint64)))
             owners.append(owner)
             size += len(texts[-1])
     if texts:
@@ -146,11 +148,14 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
     marked = texts.mapInArrow(
         lambda b: _anchors(b, length), "id long, n_words long, same binary, anchors array<long>"
     ).checkpoint()
-    originals = marked.where("same is not null").groupBy("same").agg(F.min("id").alias("id"))
-    copies = marked.join(originals.withColumnRenamed("id", "original"), "same", "left").select(
-        "id", F.coalesce(F.col("original") < F.col("id"), F.lit(False)).alias("copy"), "anchors"
-    ).checkpoint()
-    anchored = copies.where("not copy").select("id", F.explode("anchors").alias("anchor"))
+    # Equal word sequences have equal anchors, so only one document of each class goes on.
+    originals = (
+        marked.where("same is not null").groupBy("same").agg(F.min("id").alias("original"), F.first("anchors").alias("anchors"))
+    )
+    copies = marked.select("id", "same").join(originals.select("same", "original"), "same", "left").select(
+        "id", F.coalesce(F.col("original") < F.col("id"), F.lit(False)).alias("copy")
+    )
+    anchored = originals.select(F.col("original").alias("id"), F.explode("anchors").alias("anchor"))
     shared = anchored.groupBy("anchor").agg(F.count("*").alias("owners")).where("owners > 1")
     anchors = anchored.join(shared, "anchor").groupBy("id").agg(
         F.collect_list("anchor").alias("shared"),
@@ -176,7 +181,7 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
         .select("id", "start", "earliest")
         .mapInArrow(lambda b: _covered(b, length), "id long, first long, last long")
     )
-    return copies.select("id", "copy"), ranges
+    return copies, ranges
 
 
 def without_repeats(documents: DataFrame, length: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
