@@ -49,7 +49,7 @@ def fit(
     id_col: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    per_class: int = 4000,
+    per_class: int = 2000,
     features: int = 3000,
     smoothing: float = 1.0,
     penalty: float = 5e-3,
