@@ -77,3 +77,9 @@ def test_duplicate_field_names_report(spark):
     df = spark.createDataFrame(rows, feeds.FEED_SCHEMA)
     got = {r.offset: (r.names, r.occurrences) for r in feed_health.duplicate_names(df).collect()}
     assert got == {2: (["a", "c"], 3), 4: (["q"], 1)}
+
+
+def test_integer_at_rejects_small_fractions(spark):
+    rows = spark.createDataFrame([('{"a":5}',), ('{"a":5.0}',), ('{"a":5.0000001}',)], "value string")
+    got = [r[0] for r in rows.select(J.integer_at(J.decode(F.col("value")), "$.a")).collect()]
+    assert got == [5, 5, None]

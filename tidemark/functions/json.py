@@ -136,7 +136,8 @@ def integer_at(doc: Column, path: str) -> Column:
     as_dec = F.try_variant_get(v, "$", "decimal(38,6)")
     return F.when(
         (json_kind(v) == "number") & as_long.isNotNull()
-        & (as_dec == as_long.cast("decimal(38,6)")),
+        & (as_dec == as_long.cast("decimal(38,6)"))
+        & (F.try_variant_get(v, "$", "double") == as_long.cast("double")),
         as_long,
     )
 

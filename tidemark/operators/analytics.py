@@ -227,6 +227,10 @@ def anomaly_scores(history: DataFrame, recent: DataFrame, threshold: float = 3.5
     deviation (both approximate, mergeable) plus mean and standard deviation.
     ``score`` = (value - median) / (1.4826 * MAD), falling back to the standard
     deviation when the MAD is zero; ``anomalous`` when ``|score| > threshold``.
+
+    ``baseline`` says what the score rests on: ``spread``; ``constant`` where the
+    history never varied, so that any other value is anomalous and has no score;
+    or ``none`` for a host and measurement without history, which is never anomalous.
     """
     h = history.where(F.col("num").isNotNull())
     med = (h.groupBy("key", "measurement")
@@ -238,14 +242,19 @@ def anomaly_scores(history: DataFrame, recent: DataFrame, threshold: float = 3.5
            .agg(F.percentile_approx(F.abs(F.col("num") - F.col("median")), 0.5, accuracy)
                 .alias("mad")))
     base = med.join(dev, ["key", "measurement"])
-    r = recent.where(F.col("num").isNotNull()).join(base, ["key", "measurement"])
+    r = recent.where(F.col("num").isNotNull()).join(base, ["key", "measurement"], "left")
     scale = (F.when(F.col("mad") > 0, F.col("mad") * 1.4826)
              .when(F.col("stddev") > 0, F.col("stddev")))
     score = (F.col("num") - F.col("median")) / scale
+    baseline = (F.when(F.col("median").isNull(), "none").when(scale.isNull(), "constant")
+                .otherwise("spread"))
+    odd = F.when(baseline == "constant", F.col("num") != F.col("median")).otherwise(
+        F.abs(score) > threshold)
     return r.select("topic", "partition", "offset", "ts", "key", "measurement",
-                    F.col("num").alias("value"), "median", "mad", "baseline_samples",
-                    score.alias("score"),
-                    F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("anomalous"),
+                    F.col("num").alias("value"), "median", "mad",
+                    F.coalesce("baseline_samples", F.lit(0)).alias("baseline_samples"),
+                    baseline.alias("baseline"), score.alias("score"),
+                    F.coalesce(odd, F.lit(False)).alias("anomalous"),
                     *keep)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import sys
-import uuid
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark import session
 from tidemark.functions import json as J
 from tidemark.operators import keys
 from tidemark.sources import feeds
@@ -210,29 +211,25 @@ def encode_report(feed: DataFrame) -> DataFrame:
 def field_profile(feed: DataFrame) -> DataFrame:
     """Field paths of the documents of each topic (through objects only) and their JSON kinds.
 
-    Paths are found with a recursive query: each round explodes the objects
-    found in the round before, so depth is not limited by the plan.
+    Paths are found level by level: the fields of all objects of a level are counted, and
+    only those that are objects again are kept for the next, until none is left.
     """
-    spark = feed.sparkSession
-    d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
-    d = d.where(F.col("doc").isNotNull()).select(*feeds.POSITION, "doc")
-    view = f"tidemark_docs_{uuid.uuid4().hex}"
-    d.createOrReplaceTempView(view)
-    fields = spark.sql(f"""
-        WITH RECURSIVE walk(topic, partition, `offset`, path, v) AS (
-          SELECT d.topic, d.partition, d.`offset`, e.key, e.value
-          FROM {view} d, LATERAL variant_explode(d.doc) e
-          UNION ALL
-          SELECT w.topic, w.partition, w.`offset`, w.path || '.' || e.key, e.value
-          FROM walk w, LATERAL variant_explode(w.v) e
-          WHERE startswith(schema_of_variant(w.v), 'OBJECT')
-        )
-        SELECT topic, path, v FROM walk""")
+    docs = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
+    level = docs.where(F.col("doc").isNotNull()).select(
+        "topic", F.lit("").alias("prefix"), F.col("doc").alias("v"))
     kind = J.json_kind(F.col("v"))
     counts = [F.count(F.when(kind == k, 1)).alias(name) for k, name in
               [("null", "nulls"), ("string", "strings"), ("number", "numbers"),
                ("boolean", "booleans"), ("object", "objects"), ("array", "arrays")]]
-    return fields.groupBy("topic", "path").agg(F.count(F.lit(1)).alias("records"), *counts)
+    found = []
+    while not found or not level.isEmpty():
+        fields = feed.sparkSession.sql(
+            "SELECT l.topic, l.prefix || e.key AS path, e.value AS v "
+            "FROM {level} l, LATERAL variant_explode(l.v) e", level=level)
+        found.append(fields.groupBy("topic", "path").agg(F.count(F.lit(1)).alias("records"), *counts))
+        level = session.saved(fields.where(kind == "object").select(
+            "topic", F.concat("path", F.lit(".")).alias("prefix"), "v"))
+    return reduce(DataFrame.unionByName, found)
 
 
 # A member name: a JSON string literal followed by a colon. Every string

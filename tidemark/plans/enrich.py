@@ -121,14 +121,13 @@ def enrich_columns(inventory: DataFrame, facts: DataFrame, profile: Profile,
 def rejects(inventory: DataFrame, facts: DataFrame, profile: Profile,
             marks: DataFrame | None = None, *, from_marks: bool = True) -> DataFrame:
     """Every record the job reads but cannot key: side, position, ts, reason, raw value."""
-    d = _read_side(inventory, profile.dim_topic, profile.dim_start, marks)
-    d_key, d_reason = J.dimension_key(J.decode(F.col("value")), profile.dim_key_path)
+    d = J.with_doc(_read_side(inventory, profile.dim_topic, profile.dim_start, marks))
+    _, d_reason = J.dimension_key(F.col("doc"), profile.dim_key_path)
     d = d.select(F.lit("dimension").alias("side"), "topic", "partition", "offset", "ts",
                  d_reason.alias("reason"), "value")
     start = profile.fact_start if from_marks else "earliest"
-    f = _read_side(facts, profile.fact_topic, start, marks)
-    f_key, f_reason = J.fact_key(J.decode(F.col("value")), profile.fact_key_path,
-                                 profile.delimiter)
+    f = J.with_doc(_read_side(facts, profile.fact_topic, start, marks))
+    _, f_reason = J.fact_key(F.col("doc"), profile.fact_key_path, profile.delimiter)
     f = f.select(F.lit("fact").alias("side"), "topic", "partition", "offset", "ts",
                  f_reason.alias("reason"), "value")
     both = d.unionByName(f).where(F.col("reason").isNotNull())

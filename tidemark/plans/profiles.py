@@ -46,7 +46,7 @@ COUNTER_TOPIC = "pm.counter.events"
 # The three deployed profiles.
 ALARMS = Profile("alarms", INVENTORY_TOPIC, ALARM_TOPIC, "enriched.alarm.events",
                  "$.topology.HOSTNAME", "$.alarmedObjectId")
-ALARMS_LOCAL = Profile("alarms_local", INVENTORY_TOPIC, ALARM_TOPIC, "enriched.alarm.events",
+ALARMS_LOCAL = Profile("alarms_local", INVENTORY_TOPIC, ALARM_TOPIC, "enriched.alarm.local",
                        "$.topology.hostname", "$.alarmedObjectId")
 METRICS = Profile("metrics", INVENTORY_TOPIC, COUNTER_TOPIC, "enriched.counter.events",
                   "$.topology.hostname", "$.additionalDn")

@@ -20,9 +20,6 @@ from tidemark.sources import feeds
 
 AS_OF_DEFAULT = "2026-03-03T00:00:00Z"
 
-# Profile tables are a few rows of configuration; read each folder's once per session.
-_PROFILE_CACHE: dict = {}
-
 
 class Tables:
     """The landed tables of one folder, read with their fixed schemas."""
@@ -56,10 +53,7 @@ class Tables:
         return feeds.read_profiles(self.spark, feeds.table_path(self.folder, "feed_profiles"))
 
     def profiles(self) -> list[profiles.Profile]:
-        key = (id(self.spark), self.folder)
-        if key not in _PROFILE_CACHE:
-            _PROFILE_CACHE[key] = profiles.profiles_from_table(self.profile_table)
-        return _PROFILE_CACHE[key]
+        return profiles.profiles_from_table(self.profile_table)
 
     def profile(self, name: str) -> profiles.Profile:
         for p in self.profiles():
@@ -521,14 +515,11 @@ def metric_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     rows carry the enrichment match and the device's region.
     """
     t = Tables(spark, folder)
-    p = t.profile("metrics")
-    attrs = enrich.enrich_columns(
-        t.inventory, t.counters, p, t.marks, from_marks=False,
+    recent = enrich.enrich_columns(
+        t.inventory, t.counters, t.profile("metrics"), t.marks, from_marks=True,
         dim_columns={"regional": _string("$.location.REGIONAL")},
         fact_columns=_counter_values())
     m = t.marks.select("topic", "partition", "start_offset")
-    tagged = attrs.join(F.broadcast(m), ["topic", "partition"], "left")
-    recent_flag = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    history = tagged.where(~recent_flag)
-    recent = tagged.where(recent_flag)
+    history = (_keyed_counters(spark, folder).join(F.broadcast(m), ["topic", "partition"])
+               .where(F.col("offset") < F.col("start_offset")))
     return analytics.anomaly_scores(history, recent, keep=("matched", "regional"))

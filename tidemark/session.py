@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # JSON documents may repeat a field name; like common JSON readers, the last one wins.
 _REQUIRED_CONF = {
@@ -61,3 +61,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and written to the checkpoint folder, with their lineage cut."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
+    return rows.checkpoint()

@@ -69,6 +69,15 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(POSITION)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each message of a stream once, whatever files and triggers deliver it and in any order.
+
+    The positions seen are kept in the query's state store for good: a late copy may come
+    days after its original, and offsets need not rise from file to file.
+    """
+    return stream.dropDuplicates(POSITION)
+
+
 def replay(feed: DataFrame) -> DataFrame:
     """The whole feed from the first offset of every partition, each message once."""
     return distinct_records(feed)
@@ -105,7 +114,7 @@ def kafka_options(brokers: str, topic: str, starting: str = "earliest",
         "kafka.bootstrap.servers": brokers,
         "subscribe": topic,
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
     for k, v in (security or {}).items():
@@ -135,11 +144,12 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed feed files from ``folder`` with the fixed schema.
 
+    ``file_glob`` names a file, a folder of part files, or a pattern for either.
     Each new file is read once; the file source records processed files in the
     query checkpoint, so a restart resumes after the last committed trigger.
     """
-    reader = (spark.readStream.format("parquet").schema(FEED_SCHEMA)
-              .option("pathGlobFilter", file_glob))
+    reader = spark.readStream.format("parquet").schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    # In braces the name is a pattern; a plain path would have to be a folder.
+    return reader.load(f"{folder.rstrip('/')}/{{{file_glob}}}")

@@ -186,10 +186,6 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
     T.StructField("value", T.StringType()),
 ])
-MARKS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
 COUNTS_SCHEMA = T.StructType([
     T.StructField("side", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("records", T.LongType()),
@@ -201,9 +197,7 @@ def snapshot_upserts(spark: SparkSession, inventory_stream: DataFrame, table: st
     """Keep ``table`` equal to the last record per key, merging each trigger by key."""
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
-        marks = tables.read(spark, f"{table}/_marks", MARKS_SCHEMA, before=batch_id)
-        fresh, new_marks = tables.high_water(batch_df, marks)
-        k = keys.usable(keys.keyed_dimensions(fresh, path))
+        k = keys.usable(keys.keyed_dimensions(batch_df, path))
         latest = k.groupBy("key").agg(
             F.max_by(F.struct("partition", "offset", "ts", "value"),
                      F.struct("ts", "partition", "offset")).alias("r"))
@@ -211,9 +205,10 @@ def snapshot_upserts(spark: SparkSession, inventory_stream: DataFrame, table: st
         current = tables.read(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
         merged = tables.merge_by_key(current, latest, ["key"])
         tables.commit(merged, table, batch_id)
-        tables.commit(new_marks, f"{table}/_marks", batch_id)
 
-    w = inventory_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    live.configure(spark)
+    once = feeds.first_arrivals(inventory_stream)
+    w = once.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
@@ -242,16 +237,14 @@ def reason_count_updates(spark: SparkSession, inventory_stream: DataFrame,
                                       F.coalesce(f_reason, F.lit("keyed")).alias("reason"))))
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
-        marks_t = tables.read(spark, f"{table}/_marks", MARKS_SCHEMA, before=batch_id)
-        fresh, new_marks = tables.high_water(batch_df, marks_t)
-        delta = fresh.groupBy("side", "reason").agg(F.count(F.lit(1)).alias("records"))
+        delta = batch_df.groupBy("side", "reason").agg(F.count(F.lit(1)).alias("records"))
         current = tables.read(spark, table, COUNTS_SCHEMA, before=batch_id)
         total = (current.unionByName(delta).groupBy("side", "reason")
                  .agg(F.sum("records").alias("records")))
         tables.commit(total, table, batch_id)
-        tables.commit(new_marks, f"{table}/_marks", batch_id)
 
-    w = both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    live.configure(spark)
+    w = feeds.first_arrivals(both).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

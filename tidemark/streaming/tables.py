@@ -19,7 +19,9 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     try:
         marks = (spark.read.schema("version BIGINT").option("recursiveFileLookup", "true")
                  .json(f"{path}/_commits"))
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(int(r.version) for r in marks.collect())
 
@@ -49,21 +51,3 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
     """Insert missing keys and replace existing rows by the incoming row; never delete."""
     kept = current.join(incoming.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(incoming.select(*current.columns))
-
-
-def high_water(batch: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of a micro-batch beyond the processed offsets of their partition, and the new marks.
-
-    Each partition is read in offset order, so a row at or below the highest
-    offset already processed is a landed copy. ``marks`` has one row per
-    (topic, partition): its size is bounded by the partition count, so it is
-    broadcast.
-    """
-    m = marks.select("topic", "partition", F.col("offset").alias("hw"))
-    fresh = (batch.join(F.broadcast(m), ["topic", "partition"], "left")
-             .where(F.col("hw").isNull() | (F.col("offset") > F.col("hw")))
-             .drop("hw")
-             .dropDuplicates(["topic", "partition", "offset"]))
-    new_marks = (m.unionByName(batch.select("topic", "partition", F.col("offset").alias("hw")))
-                 .groupBy("topic", "partition").agg(F.max("hw").alias("offset")))
-    return fresh, new_marks
