@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.contamination import drop_contaminated
@@ -11,6 +9,7 @@ from tidemark.llm.mixing import mixed_documents
 from tidemark.llm.near_duplicates import drop_near_duplicates
 from tidemark.llm.packing import pack_with_vocabulary
 from tidemark.llm.toxicity import drop_toxic
+from tidemark.session import run_folder
 
 #: Each stage takes (spark, documents, folder) and works on all that the stage before kept.
 STAGES = [
@@ -28,8 +27,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     Every stage is written as Parquet under spark.checkpoint.dir and read again by the next,
     so a lost executor costs only tasks of the stage at hand.
     """
-    shared = spark.conf.get("spark.checkpoint.dir")
-    root = f"{shared}/corpus-{uuid.uuid4().hex}"
+    root = run_folder(spark, "corpus")
     rows = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{root}/{number}"

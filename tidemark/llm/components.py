@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import saved
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Map every node of the links (a, b) to the smallest node it reaches: (node, component).
@@ -15,7 +17,7 @@ def connected(links: DataFrame) -> DataFrame:
     links is never gathered in one task.
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    edges, before = edges.checkpoint(), None
+    edges, before = edges.transform(saved), None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -25,7 +27,7 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             smallest.select("u", F.col("m").alias("v"))
         )
-        edges = small.where("u <> v").distinct().checkpoint()
+        edges = small.where("u <> v").distinct().transform(saved)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

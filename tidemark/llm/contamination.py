@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.mixing import SPACES
 from tidemark.llm.sizes import broadcast_if_small
+from tidemark.session import saved
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -54,9 +55,9 @@ def find_items(
         .withColumn("partition", F.floor(F.log2(F.size("wanted"))).cast("int"))
     )
     needed = F.size("wanted") - F.ceil(F.lit(threshold) * F.size("wanted")) + 1
-    signed = item_rows.withColumn("length", F.max(needed).over(W.partitionBy("partition"))).checkpoint()
+    signed = item_rows.withColumn("length", F.max(needed).over(W.partitionBy("partition"))).transform(saved)
     signatures = signed.select("item", F.explode(F.slice("wanted", 1, F.col("length").cast("int"))).alias("hash"))
-    signatures = broadcast_if_small(signatures.groupBy("hash").agg(F.collect_set("item").alias("items")).checkpoint())
+    signatures = broadcast_if_small(signatures.groupBy("hash").agg(F.collect_set("item").alias("items")).transform(saved))
     highest = signatures.agg(F.max("hash")).first()[0]
     hits = (
         documents.select(F.col(id_col).alias("id"), F.explode(_shingles(F.col(text), words)).alias("hash"))
@@ -67,7 +68,7 @@ def find_items(
         .join(broadcast_if_small(signed.select("item", "wanted")), "item")
         .groupBy("id")
         .agg(F.collect_list(F.struct("item", "wanted")).alias("candidates"))
-        .checkpoint()
+        .transform(saved)
     )
     suspects = documents.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(
         broadcast_if_small(hits, 20_000), "id"

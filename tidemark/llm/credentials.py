@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidemark.session import saved
+
 #: kind, pattern, group that holds the value, least length of that group; in reporting order.
 BASE_KINDS = (
     (
@@ -73,7 +75,7 @@ def find_credentials(
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.concat(*[_matches(F.coalesce(F.col(text), F.lit("")), n, kind) for n, kind in enumerate(kinds)]).alias("matches"),
-    ).checkpoint()
+    ).transform(saved)
 
     so_far = W.partitionBy("row", "kind").orderBy("i").rowsBetween(W.unboundedPreceding, W.currentRow)
     value = F.col("found")
@@ -98,7 +100,7 @@ def find_credentials(
         spans.withColumn("overlaps", F.coalesce(base_end > F.col("start"), F.lit(False)) | F.coalesce(base_start < F.col("end"), F.lit(False)))
         .where(~opaque | ~F.col("overlaps"))
         .select("row", "repository", "owner", "kind", "start", "end", F.sha2("value", 256).alias("hash"))
-        .checkpoint()
+        .transform(saved)
     )
     # Distinct pairs first, so that a value copied everywhere is small before it is counted.
     owners = spans.select("hash", "owner").distinct().groupBy("hash").agg(F.count("*").alias("owners"))

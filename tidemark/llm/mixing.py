@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidemark.session import saved
+
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -84,7 +86,7 @@ def mix(
         (-F.log(uniform) / F.coalesce(weight, F.lit(1.0))).alias("key"),
     ).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices).cast("int"))
     # Read once: the sizes feed the targets, the slice sums and the result.
-    sized = sized.checkpoint()
+    sized = sized.transform(saved)
     sums = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(
         sums.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, total_share, max_epochs

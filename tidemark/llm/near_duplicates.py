@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected
 from tidemark.llm.signature_tree import BITMAP_WORDS, SignatureTree, bitmap
 from tidemark.llm.words import mixed, shingle_set
+from tidemark.session import saved
 
 KEYS = 20
 SEEDS = mixed(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -125,19 +126,19 @@ def near_duplicate_groups(
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     signed = texts.mapInArrow(
         lambda batches: _signatures(batches, size), "id long, n_shingles long, same binary, bits binary, keys array<long>"
-    ).checkpoint()
+    ).transform(saved)
     classes = (
         signed.where("same is not null")
         .groupBy("same")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
-        .checkpoint()
+        .transform(saved)
     )
     keyed = classes.select("id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    in_buckets = keyed.join(shared, "key").checkpoint()
+    in_buckets = keyed.join(shared, "key").transform(saved)
     stars = in_buckets.where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = _verified(texts, stars, similarity, size).checkpoint()
-    groups = connected(links).checkpoint()
+    links = _verified(texts, stars, similarity, size).transform(saved)
+    groups = connected(links).transform(saved)
 
     component = F.coalesce("component", "id")
     grouped = in_buckets.join(groups, in_buckets["id"] == groups["node"], "left").select("key", "id", component.alias("component"), "members")
@@ -149,10 +150,10 @@ def near_duplicate_groups(
     )
     left = grouped.join(open_keys, "key").join(classes.select("id", "n_shingles", "bits"), "id")
     known = stars.select("a", "b")
-    rest = _tree_candidates(left, similarity).join(known, ["a", "b"], "left_anti").checkpoint()
+    rest = _tree_candidates(left, similarity).join(known, ["a", "b"], "left_anti").transform(saved)
     if not rest.isEmpty():
         more = _verified(texts, rest, similarity, size)
-        groups = connected(links.unionByName(more)).checkpoint()
+        groups = connected(links.unionByName(more)).transform(saved)
 
     representative = classes.select("same", F.col("id").alias("first"))
     return (

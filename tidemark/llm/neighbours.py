@@ -11,6 +11,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.proximity_graph import ProximityGraph
+from tidemark.session import saved
 
 SHARDS = 8
 SHARD_ROWS = 250_000
@@ -42,7 +43,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128
         .groupBy("vector")
         .agg(F.array_sort(F.collect_list("id")).alias("ids"))
         .select(F.get("ids", 0).alias("point"), "ids", "vector", F.size("vector").alias("length"))
-        .checkpoint()
+        .transform(saved)
     )
     size, highest = points.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2))).first()
     shards = max(SHARDS, -(-size // SHARD_ROWS))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import distinct
 from tidemark.llm.fm_index import PhraseIndex
 from tidemark.llm.words import mixed, windows, word_hashes
+from tidemark.session import saved
 
 PHRASE = 10
 SHARD_WORDS = 1 << 20
@@ -147,7 +148,7 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
     """
     marked = texts.mapInArrow(
         lambda b: _anchors(b, length), "id long, n_words long, same binary, anchors array<long>"
-    ).checkpoint()
+    ).transform(saved)
     # Equal word sequences have equal anchors, so only one document of each class goes on.
     originals = (
         marked.where("same is not null").groupBy("same").agg(F.min("id").alias("original"), F.first("anchors").alias("anchors"))
@@ -165,7 +166,7 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
         texts.join(anchors, "id")
         .select("id", "text", "shared", "busy")
         .mapInArrow(lambda b: _stretches(b, length), "anchor long, content binary, id long, start int, words binary")
-        .checkpoint()
+        .transform(saved)
     )
     earliest = (
         stretches.groupBy("anchor", "content")
