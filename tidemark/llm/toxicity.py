@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import distinct
 from tidemark.llm.characters import hashed_ngrams
 from tidemark.llm.folds import held_out
+from tidemark.session import saved
 
 ORDERS = (4, 5, 6)
 BITS = 20
@@ -76,26 +77,48 @@ def fit(
             blobs = [packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blobs, pa.binary())], names=["label", "features"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, 1 << BITS), np.int64)
+        for batch in batches:
+            for label, blob in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                totals[label, np.frombuffer(blob, np.uint32)] += 1
+        used = np.flatnonzero(totals.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in totals)], names=["bucket", "clean", "toxic"])
+
     found = documents.select(id_col, F.col(text).alias("text")).join(F.broadcast(sample), id_col)
-    table = found.select("label", "text").mapInArrow(extract, "label int, features binary").toArrow()
-    if not table.num_rows:
+    extracted = found.select("label", "text").mapInArrow(extract, "label int, features binary").transform(saved)
+    total, toxic = extracted.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not total:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 0.0)
-    target = table["label"].to_numpy().astype(np.float64)
-    blobs = table["features"].to_pylist()
-    counts = {0: np.full(1 << BITS, smoothing), 1: np.full(1 << BITS, smoothing)}
-    for y, blob in zip(target, blobs, strict=True):
-        counts[int(y)][np.frombuffer(blob, np.uint32)] += 1
-    ratio = np.log(counts[1] / (target.sum() + 2 * smoothing)) - np.log(counts[0] / ((1 - target).sum() + 2 * smoothing))
-    evidence = np.abs(ratio) * np.sqrt(np.maximum(counts[0] + counts[1] - 2 * smoothing, 0))
-    strongest = np.argpartition(-evidence, features)[:features]
+    # Only the strongest features leave the executors.
+    of_toxic = (F.col("toxic") + smoothing) / (toxic + 2 * smoothing)
+    of_clean = (F.col("clean") + smoothing) / (total - toxic + 2 * smoothing)
+    strongest = (
+        extracted.mapInArrow(count, "bucket long, clean long, toxic long")
+        .groupBy("bucket")
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .select("bucket", F.log(of_toxic / of_clean).alias("ratio"), F.sqrt(F.col("clean") + F.col("toxic")).alias("support"))
+        .orderBy(F.desc(F.abs("ratio") * F.col("support")), "bucket")
+        .limit(features)
+        .toArrow()
+    )
+    buckets, ratio = strongest["bucket"].to_numpy(), strongest["ratio"].to_numpy()
     column = np.full(1 << BITS, -1, np.int32)
-    column[strongest] = np.arange(len(strongest))
-    columns = [column[np.frombuffer(blob, np.uint32)] for blob in blobs]
-    columns = [c[c >= 0] for c in columns]
-    rows = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
-    weights, intercept = _regress(rows, np.concatenate(columns), ratio[strongest], target, penalty, steps)
+    column[buckets] = np.arange(len(buckets))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [column[np.frombuffer(blob, np.uint32)] for blob in batch.column(1).to_pylist()]
+            lists = pa.array([c[c >= 0] for c in kept], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["label", "columns"])
+
+    chosen = extracted.mapInArrow(choose, "label int, columns array<int>").toArrow().combine_chunks()
+    target = chosen["label"].to_numpy().astype(np.float64)
+    present = [np.asarray(c, np.int64) for c in chosen["columns"].to_pylist()]
+    rows = np.repeat(np.arange(len(present)), [len(c) for c in present])
+    weights, intercept = _regress(rows, np.concatenate(present), ratio, target, penalty, steps)
     full = np.zeros(1 << BITS, np.float32)
-    full[strongest] = weights * ratio[strongest]
+    full[buckets] = weights * ratio
     return ToxicityModel(full, intercept)
 
 
