@@ -74,7 +74,7 @@ def test_golden_streaming_with_restart(spark, tmp_path):
         landed = (spark.readStream.format("parquet").schema(feeds.FEED_SCHEMA)
                   .option("recursiveFileLookup", "true").load(str(landing)))
         keyed = live.keyed_union(landed, landed, p)
-        live.start(keyed, p, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+        live.start(keyed, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
     out = _by_offset(live.read_output(spark, str(tmp_path / "out")))
     _check_outputs(out)
 
@@ -89,7 +89,7 @@ def test_copy_in_later_trigger_is_skipped(spark, tmp_path):
             str(landing / f"arrival={i}"))
         landed = (spark.readStream.format("parquet").schema(feeds.FEED_SCHEMA)
                   .option("recursiveFileLookup", "true").load(str(landing)))
-        live.start(live.keyed_union(landed, landed, p), p, str(tmp_path / "out"),
+        live.start(live.keyed_union(landed, landed, p), str(tmp_path / "out"),
                    str(tmp_path / "ck")).awaitTermination()
     out = live.read_output(spark, str(tmp_path / "out"))
     assert out.count() == out.select("offset").distinct().count() == 9
@@ -113,7 +113,7 @@ def test_equal_ts_dimension_first_and_older_dimension_later_trigger(spark, tmp_p
             str(landing / f"arrival={i}"))
         landed = (spark.readStream.format("parquet").schema(feeds.FEED_SCHEMA)
                   .option("recursiveFileLookup", "true").load(str(landing)))
-        live.start(live.keyed_union(landed, landed, p), p, str(tmp_path / "out"),
+        live.start(live.keyed_union(landed, landed, p), str(tmp_path / "out"),
                    str(tmp_path / "ck")).awaitTermination()
     got = {r["offset"]: r for r in live.read_output(spark, str(tmp_path / "out")).collect()}
     assert got[5]["matched"] is False

@@ -63,7 +63,7 @@ def test_paths_are_checked():
 def test_body_without_removes_only_exact_top_level_name(spark):
     df = spark.createDataFrame(
         [('{"enrichment":1,"Enrichment":2,"x":{"enrichment":3}}',)], "value string")
-    body = df.select(J.body_without(J.decode(F.col("value")), "enrichment")).first()[0]
+    body = df.select(J.body_without(J.decode(F.col("value")), "enrichment", F.col("value"))).first()[0]
     import json
     assert json.loads(body) == {"Enrichment": 2, "x": {"enrichment": 3}}
 

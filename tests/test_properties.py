@@ -70,7 +70,7 @@ def test_stream_over_two_triggers_equals_trigger_aware_fill(spark, tmp_path_fact
         spark.createDataFrame(batch, feeds.FEED_SCHEMA).coalesce(1).write.parquet(str(tmp / "in" / f"a={i}"))
         landed = (spark.readStream.format("parquet").schema(feeds.FEED_SCHEMA)
                   .option("recursiveFileLookup", "true").load(str(tmp / "in")))
-        live.start(live.keyed_union(landed, landed, p), p, str(tmp / "out"),
+        live.start(live.keyed_union(landed, landed, p), str(tmp / "out"),
                    str(tmp / "ck")).awaitTermination()
     got = {r.offset: (r.matched, r.dim_offset) for r in live.read_output(spark, str(tmp / "out")).collect()}
 

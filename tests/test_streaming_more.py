@@ -37,7 +37,7 @@ def test_cold_start_from_seed_equals_full_replay(spark, tmp_path):
     seed = live.seed_from_snapshot(inv_df.where(f"offset < {cut_offset}"), p)
     landed = _land(spark, tmp_path / "landing", 0, inv + alarms)
     stream_inv = feeds.after_marks(landed, cut)
-    live.start(live.keyed_union(stream_inv, landed, p), p, str(tmp_path / "out"),
+    live.start(live.keyed_union(stream_inv, landed, p), str(tmp_path / "out"),
                str(tmp_path / "ck"), seed=seed).awaitTermination()
     got = {r.offset: (r.matched, r.dim_offset)
            for r in live.read_output(spark, str(tmp_path / "out")).collect()}
@@ -105,11 +105,11 @@ def test_strict_stream_commits_nothing_for_the_failing_trigger(spark, tmp_path):
     p = profiles.ALARMS
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     landed = _land(spark, tmp_path / "landing", 0, clean)
-    live.start(live.keyed_union(landed, landed, p, strict=True), p, out, ck).awaitTermination()
+    live.start(live.keyed_union(landed, landed, p, strict=True), out, ck).awaitTermination()
     first = live.read_output(spark, out).count()
     assert first == 3
     landed = _land(spark, tmp_path / "landing", 1, bad)
-    q = live.start(live.keyed_union(landed, landed, p, strict=True), p, out, ck)
+    q = live.start(live.keyed_union(landed, landed, p, strict=True), out, ck)
     with pytest.raises(Exception, match="no_delimiter|key_null|key_not_string"):
         q.awaitTermination()
     assert live.read_output(spark, out).count() == first

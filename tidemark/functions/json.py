@@ -201,16 +201,27 @@ def encode(doc: Column) -> Column:
     return F.to_json(doc)
 
 
-def body_without(doc: Column, field: str) -> Column:
-    """Compact JSON of an object document without its top-level ``field``.
+def compact(value: Column) -> Column:
+    """JSON text without white space outside its strings; everything else stays as written."""
+    return F.regexp_replace(value, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]++', "$1")
+
+
+def as_received(value: Column) -> Column:
+    """The text of a payload that holds one object, with every number as it was written."""
+    return _ws_trim(value)
+
+
+def body_without(doc: Column, field: str, value: Column) -> Column:
+    """JSON text of an object document without its top-level ``field``.
 
     Only the exact, case-sensitive top-level name is removed; other case
-    variants and nested fields of that name stay.
+    variants and nested fields of that name stay. ``value`` is the payload that
+    ``doc`` was read from; without the field its text stays as received.
     """
     has = F.try_variant_get(doc, "$" + _name_step(field), "variant").isNotNull()
     as_map = doc.try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _v: k != F.lit(field))
-    return F.when(has, F.to_json(kept)).otherwise(F.to_json(doc))
+    return F.when(has, F.to_json(kept)).otherwise(as_received(value))
 
 
 def _name_step(field: str) -> str:
@@ -219,9 +230,13 @@ def _name_step(field: str) -> str:
     return "[" + json.dumps(field).replace('"', "'") + "]"
 
 
-def append_field(body_json: Column, field: str, value_json: Column) -> Column:
-    """Append ``"field": value`` as the last member of a compact JSON object text."""
-    name = json.dumps(field)
+def open_field(body_json: Column, field: str) -> Column:
+    """A JSON object text up to the value of a new last member ``field``."""
     stem = F.substring(body_json, F.lit(1), F.length(body_json) - 1)
-    sep = F.when(body_json == "{}", F.lit("")).otherwise(F.lit(","))
-    return F.concat(stem, sep, F.lit(name + ":"), value_json, F.lit("}"))
+    sep = F.when(F.rtrim(stem, F.lit(JSON_WS)) == "{", F.lit("")).otherwise(F.lit(","))
+    return F.concat(stem, sep, F.lit(json.dumps(field) + ":"))
+
+
+def append_field(body_json: Column, field: str, value_json: Column) -> Column:
+    """Append ``"field": value`` as the last member of a JSON object text."""
+    return F.concat(open_field(body_json, field), value_json, F.lit("}"))

@@ -45,13 +45,13 @@ def dimension_side(inventory: DataFrame, profile: Profile, marks: DataFrame | No
     """Keyed dimension records, each once: ``key, partition, offset, ts`` + ``columns``.
 
     ``columns`` maps names to expressions over the decoded ``doc``; by default
-    the compact document text ``dim_json``.
+    the document text as received, ``dim_json``.
     """
     if columns is None:
-        columns = {"dim_json": J.encode(F.col("doc"))}
+        columns = {"dim_json": J.as_received(F.col("value"))}
     rows = _read_side(inventory, profile.dim_topic, profile.dim_start, marks)
     key, reason = J.dimension_key(F.col("doc"), profile.dim_key_path)
-    staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value")).drop("value")
+    staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value"))
     staged = staged.select("*", reason.alias("reason"), key.alias("key"))
     if strict:
         staged = staged.withColumn("reason", _strict(F.col("reason"), "dimension",
@@ -73,13 +73,13 @@ def fact_side(facts: DataFrame, profile: Profile, marks: DataFrame | None = None
     record position applied before any payload is parsed.
     """
     if columns is None:
-        columns = {"body": J.body_without(F.col("doc"), profile.target_field)}
+        columns = {"body": J.body_without(F.col("doc"), profile.target_field, F.col("value"))}
     start = profile.fact_start if from_marks else "earliest"
     rows = _read_side(facts, profile.fact_topic, start, marks)
     if sample is not None:
         rows = rows.where(sample)
     key, reason = J.fact_key(F.col("doc"), profile.fact_key_path, profile.delimiter)
-    staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value")).drop("value")
+    staged = J.with_doc(rows.select("topic", "partition", "offset", "ts", "value"))
     staged = staged.select("*", reason.alias("reason"), key.alias("key"))
     if strict:
         staged = staged.withColumn("reason", _strict(F.col("reason"), "fact",
@@ -198,10 +198,10 @@ def enrich_all(inventory: DataFrame, facts: DataFrame, profiles_: list[Profile],
     dim_parts, fact_parts = [], []
     for p in profiles_:
         k, r = J.dimension_key(doc, p.dim_key_path)
-        dim_parts.append((p.profile, p.dim_topic, p.dim_start, k, r, J.encode(doc)))
+        dim_parts.append((p.profile, p.dim_topic, p.dim_start, k, r, J.as_received(F.col("value"))))
         k, r = J.fact_key(doc, p.fact_key_path, p.delimiter)
         fact_parts.append((p.profile, p.fact_topic, p.fact_start, k, r,
-                           J.body_without(doc, p.target_field)))
+                           J.body_without(doc, p.target_field, F.col("value"))))
     composite = F.concat_ws(_SEP, "profile", "key")
     dims = (_profile_rows(inventory, marks, dim_parts)
             .where(F.col("reason").isNull() & F.col("key").isNotNull())

@@ -77,19 +77,31 @@ def _job(spark, folder, name: str, fact_table: str, **kw) -> DataFrame:
     return enrich.enrich(t.inventory, t.feed(fact_table), p, t.marks, **kw)
 
 
+def _written_job(spark, folder, name: str, fact_table: str) -> DataFrame:
+    """Run a job into a new folder, rejected records beside its output, and read it back."""
+    t = Tables(spark, folder)
+    p = t.profile(name)
+    run = session.run_folder(spark, f"job-{name}")
+    sides = (t.inventory, t.feed(fact_table))
+    enrich.write_output(enrich.rejects(*sides, p, t.marks), f"{run}/rejects")
+    rows = enrich.enrich(*sides, p, t.marks)
+    enrich.write_output(rows, f"{run}/out")
+    return spark.read.schema(rows.schema).parquet(f"{run}/out")
+
+
 def job_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """New alarms (from the tail marks) enriched with the inventory current at their ts."""
-    return _job(spark, folder, "alarms", "alarm_feed")
+    return _written_job(spark, folder, "alarms", "alarm_feed")
 
 
 def job_alarms_local(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm job under the local profile (host name read at ``$.topology.hostname``)."""
-    return _job(spark, folder, "alarms_local", "alarm_feed")
+    return _written_job(spark, folder, "alarms_local", "alarm_feed")
 
 
 def job_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """New counters enriched with the inventory current at their ts."""
-    return _job(spark, folder, "metrics", "metric_feed")
+    return _written_job(spark, folder, "metrics", "metric_feed")
 
 
 def job_alarms_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def run_enrichment(spark: SparkSession, landing: str, profile: profiles.Profile,
     if inventory_from is not None:
         inv = feeds.after_marks(inv, inventory_from)
     keyed = live.keyed_union(inv, fac, profile, marks, strict)
-    q = live.start(keyed, profile, out, checkpoint, seed=seed)
+    q = live.start(keyed, out, checkpoint, seed=seed)
     q.awaitTermination()
 
 
@@ -107,7 +107,7 @@ def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     p = t.profile("alarms")
     run = session.run_folder(spark, "sink")
     inv, fac = live.file_sources(spark, folder, "inventory_feed.parquet", "alarm_feed.parquet")
-    live.start(live.keyed_union(inv, fac, p, t.marks), p, f"{run}/out", f"{run}/checkpoint",
+    live.start(live.keyed_union(inv, fac, p, t.marks), f"{run}/out", f"{run}/checkpoint",
                value_only=True).awaitTermination()
     return spark.read.schema("value STRING").parquet(f"{run}/out")
 
@@ -143,7 +143,7 @@ def start_kafka(keyed: DataFrame, profile: profiles.Profile, brokers: str, check
     Each record carries its source position in headers so that readers can
     drop the copies (see :func:`dedup_by_source`). The record key stays empty.
     """
-    out = topic_rows(live.enrich_stream(keyed, profile)).select("value", "headers")
+    out = topic_rows(live.enrich_stream(keyed)).select("value", "headers")
     opts = {"kafka.bootstrap.servers": brokers, "topic": profile.out_topic}
     for k, v in (security or {}).items():
         opts[k if k.startswith("kafka.") else f"kafka.{k}"] = v
@@ -168,7 +168,7 @@ def sink_dedup_by_source(spark: SparkSession, folder: str) -> DataFrame:
     p = t.profile("alarms")
     run = session.run_folder(spark, "topic-sink")
     inv, fac = live.file_sources(spark, folder, "inventory_feed.parquet", "alarm_feed.parquet")
-    out = live.enrich_stream(live.keyed_union(inv, fac, p, t.marks), p)
+    out = live.enrich_stream(live.keyed_union(inv, fac, p, t.marks))
 
     def append(batch_df: DataFrame, batch_id: int) -> None:
         topic_rows(batch_df).drop("headers").write.mode("append").parquet(f"{run}/sink")
