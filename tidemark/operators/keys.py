@@ -46,7 +46,3 @@ def keyed_facts(records: DataFrame, path: str = ALARM_PATH,
 def usable(keyed: DataFrame) -> DataFrame:
     """Records with a key; rejected ones never reach the lookup or the output."""
     return keyed.where(F.col("reason").isNull())
-
-
-def rejected(keyed: DataFrame) -> DataFrame:
-    return keyed.where(F.col("reason").isNotNull())

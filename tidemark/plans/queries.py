@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.functions import json as J
-from tidemark.operators import analytics, feed_health, inventory, keys, topology
+from tidemark.operators import analytics, faults, feed_health, inventory, keys, topology
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
 
@@ -482,6 +482,19 @@ def alarm_bursts(spark: SparkSession, folder: str, gap_seconds: int = 600) -> Da
     return analytics.bursts(_keyed_alarms(spark, folder), gap_seconds)
 
 
+def alarm_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages of each alarmed object and cause, closed and still open."""
+    return faults.outages(keys.usable(keys.keyed_facts(Tables(spark, folder).alarms)))
+
+
+def alarm_counter_context(spark: SparkSession, folder: str, lookback_seconds: int = 900) -> DataFrame:
+    """Counters of the alarmed host in the minutes before each alarm, per measurement."""
+    t = Tables(spark, folder)
+    alarms = keys.usable(keys.keyed_facts(t.alarms))
+    counters = keys.usable(keys.keyed_facts(t.counters, keys.COUNTER_PATH))
+    return faults.counter_context(alarms, counters, lookback_seconds)
+
+
 def metric_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute counter statistics per host and measurement."""
     return analytics.metric_windows(_keyed_counters(spark, folder))
