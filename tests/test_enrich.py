@@ -7,6 +7,7 @@ import pytest
 import bruteforce as bf
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
+from tidemark.streaming import tables
 
 
 def _rows(folder, table):
@@ -74,17 +75,19 @@ def test_backfill_independent_of_bucket_width(spark, odd, bucket_seconds):
     _check(got, expected)
 
 
-def test_write_profiles_one_output_per_profile(spark, odd, tmp_path):
+def test_profiles_write_one_output_each_and_a_rerun_replaces_it(spark, odd, tmp_path):
     from tidemark.plans import queries
-    written = queries.write_profiles(spark, odd, str(tmp_path / "out"))
-    assert len(written) == 3
-    total = sum(spark.read.parquet(w).count() for w in written)
-    assert total == queries.job_from_profile(spark, odd).count()
     t = queries.Tables(spark, odd)
     facts = t.alarms.unionByName(t.counters)
-    for p in t.profiles():
-        rej = spark.read.parquet(str(tmp_path / "out" / f"{p.out_topic}.rejects" / f"profile={p.profile}"))
-        assert rej.count() == enrich.rejects(t.inventory, facts, p, t.marks).count() > 0
+    for _ in range(2):
+        rows = queries.write_profiles(spark, odd, str(tmp_path))
+        rejects = tables.read(spark, f"{tmp_path}/rejects", "profile STRING, reason STRING")
+        for p in t.profiles():
+            mine = rows.where(rows.profile == p.profile)
+            assert mine.count() == enrich.enrich(t.inventory, facts, p, t.marks).count() > 0
+            assert len(list(tmp_path.glob(f"out/version-0-*/out_topic={p.out_topic}/profile={p.profile}"))) == 1
+            assert (rejects.where(rejects.profile == p.profile).count()
+                    == enrich.rejects(t.inventory, facts, p, t.marks).count() > 0)
 
 
 def test_topic_rows_carry_source_position(spark, odd):
@@ -112,13 +115,13 @@ def test_all_profiles_in_one_plan_equal_each_job(spark, request, where):
         assert mine.exceptAll(alone).count() == 0
 
 
-def test_reason_counts_in_one_pass_equal_per_profile(spark, odd):
+def test_reason_counts_equal_output_and_rejects(spark, odd):
     from tidemark.plans import queries
     t = queries.Tables(spark, odd)
     facts = t.alarms.unionByName(t.counters)
     got = {(r.profile, r.side, r.reason): r.records for r in queries.reject_counts(spark, odd).collect()}
-    exp = {}
     for p in t.profiles():
-        for r in enrich.reason_counts(t.inventory, facts, p, t.marks).collect():
-            exp[(p.profile, r.side, r.reason)] = r.records
-    assert got == exp
+        rejects = enrich.rejects(t.inventory, facts, p, t.marks).groupBy("side", "reason").count().collect()
+        assert {(side, reason): n for (name, side, reason), n in got.items() if name == p.profile and reason != "keyed"
+                } == {(r.side, r.reason): r["count"] for r in rejects}
+        assert got[p.profile, "fact", "keyed"] == enrich.enrich(t.inventory, facts, p, t.marks).count()

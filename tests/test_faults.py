@@ -79,3 +79,29 @@ def test_counters_before_alarms(spark, odd):
         r = got[at]
         assert (r.samples, r.min_value, r.max_value, r.last_value) == (len(values), min(values), max(values), values[-1])
         assert math.isclose(r.avg_value, sum(values) / len(values), rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("window_seconds", [600, 7200])
+def test_root_causes(spark, window_seconds):
+    # Made-up alarms on a chain low -> mid -> top, at ten-minute steps so that many times are equal.
+    above = {"LOW": {"MID": 1, "TOP": 2}, "MID": {"TOP": 1}}
+    pick = random.Random(3)
+    alarms = [(dt.datetime(2026, 3, 2) + dt.timedelta(minutes=10 * pick.randrange(60), seconds=pick.choice([0, 0, 1])),
+               pick.randrange(2), offset, pick.choice(["low", "Mid", "top", "other"]),
+               pick.choice(["CRITICAL", "MAJOR", "CLEARED", None])) for offset in range(150)]
+    expected = {}
+    for ts, partition, offset, host, severity in alarms:
+        found = [(above[host.upper()][h.upper()], h.upper(), p, o, t) for t, p, o, h, s in sorted(alarms, key=lambda a: a[:3])
+                 if s == "CRITICAL" and h.upper() in above.get(host.upper(), {})
+                 and ts - dt.timedelta(seconds=window_seconds) <= t <= ts]
+        if severity != "CLEARED" and found:
+            expected[offset] = max(found, key=lambda cause: cause[0])
+    rows = [("fm.alarm.events", partition, offset, ts, None,
+             json.dumps({"alarmedObjectId": f"{host}/1", "perceivedSeverity": severity}))
+            for ts, partition, offset, host, severity in alarms]
+    feed = spark.createDataFrame(rows + rows[:20], feeds.FEED_SCHEMA)
+    upstream = spark.createDataFrame([(k, u, n) for k, us in above.items() for u, n in us.items()],
+                                     "key string, upstream string, steps int")
+    got = faults.root_causes(keys.usable(keys.keyed_facts(feed)), upstream, window_seconds).collect()
+    assert len(expected) > 10 and len(got) == len(expected)
+    assert {r.offset: (r.steps, r.cause_key, r.cause_partition, r.cause_offset, r.cause_ts) for r in got} == expected

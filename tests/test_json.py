@@ -83,3 +83,11 @@ def test_integer_at_rejects_small_fractions(spark):
     rows = spark.createDataFrame([('{"a":5}',), ('{"a":5.0}',), ('{"a":5.0000001}',)], "value string")
     got = [r[0] for r in rows.select(J.integer_at(J.decode(F.col("value")), "$.a")).collect()]
     assert got == [5, 5, None]
+
+
+def test_numbers_compare_by_value(spark):
+    same = [["100", "1e2", "100.0", "1.00E+2"], ["0", "-0", "0.0", "0e5"], ["-0.05", "-5e-2"], ["1e400", "10e399"],
+            ['{"a 1.0":[1.0,"1.0"]}', '{"a 1.0":[1,"1.0"]}']]
+    rows = spark.createDataFrame([(i, text) for i, texts in enumerate(same) for text in texts], "i int, text string")
+    plain = rows.select("i", J.plain_numbers(F.col("text")).alias("plain")).distinct().collect()
+    assert len(plain) == len({r.plain for r in plain}) == len(same)

@@ -12,7 +12,7 @@ from tidemark.operators import feed_health
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
 from tidemark.streaming import enrich as live
-from tidemark.streaming import launch
+from tidemark.streaming import latency, launch
 
 START = dt.datetime(2026, 3, 2)
 POSITION = ("topic", "partition", "offset")
@@ -96,3 +96,22 @@ def test_compact_text_keeps_strings(spark):
     long = "\\n \\\" x" * 20_000
     rows = spark.createDataFrame([('{ "a b" : [ 1 , "%s" ] , "c" : { } }' % long,)], "value string")
     assert rows.select(J.compact(F.col("value"))).first()[0] == '{"a b":[1,"%s"],"c":{}}' % long
+
+
+def test_lag_of_each_trigger(spark, tmp_path):
+    # Made-up landing files; the second brings only a copy of an alarm landed before.
+    p, hour = profiles.ALARMS, dt.timedelta(hours=1)
+    device = (p.dim_topic, 0, 1, START, None, '{"topology":{"HOSTNAME":"h"}}')
+    alarms = [(p.fact_topic, 0, k, START + k * hour, None, '{"alarmedObjectId":"%s/1"}' % host)
+              for k, host in enumerate("hhx")]
+    for k, landed in enumerate([alarms, alarms[:1]], 1):
+        for table, rows in (("inv", [device]), ("fact", landed)):
+            (spark.createDataFrame(rows, feeds.FEED_SCHEMA).withColumn("landed_at", F.lit(START + 5 * k * hour))
+             .write.parquet(str(tmp_path / f"{table}_{k}.parquet")))
+    marks = spark.createDataFrame([], feeds.MARKS_SCHEMA)
+    first, second = latency.trigger_lags(spark, str(tmp_path), [("inv_1", "fact_1"), ("inv_2", "fact_2")], p, marks,
+                                         str(tmp_path / "job")).orderBy("trigger").collect()
+    assert (first.facts, first.matched, first.newest_ts, first.landed_at) == (3, 2, START + 2 * hour, START + 5 * hour)
+    assert first.wait_us == 3 * 3600 * 10**6 and first.lag_us == first.wait_us + first.run_us > first.wait_us
+    assert (second.facts, second.matched, second.newest_ts, second.wait_us, second.lag_us) == (0, 0, None, None, None)
+    assert second.landed_at == START + 10 * hour and second.run_us > 0

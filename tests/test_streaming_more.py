@@ -88,8 +88,12 @@ def test_merge_is_idempotent(spark, odd, tmp_path):
     assert got
 
 
-def test_value_only_sink_holds_the_job_values(spark, odd):
-    sink = jobs.sink_exactly_once(spark, odd)
+def test_value_only_sink_holds_the_job_values(spark, odd, tmp_path):
+    t = queries.Tables(spark, odd)
+    sources = live.file_sources(spark, odd, "inventory_feed.parquet", "alarm_feed.parquet")
+    live.start(live.keyed_union(*sources, t.profile("alarms"), t.marks), str(tmp_path / "out"),
+               str(tmp_path / "checkpoint"), value_only=True).awaitTermination()
+    sink = spark.read.parquet(str(tmp_path / "out"))
     assert sink.columns == ["value"]
     got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in sink.collect())
     exp = sorted(json.dumps(json.loads(r.value), sort_keys=True)

@@ -38,3 +38,19 @@ def test_rollup_and_components(spark):
     assert comps["C"] == ("A", 4) and comps["L"] == ("A", 4)
     assert comps["T"] == ("T", 4) and comps["X"] == ("T", 4)
     assert comps["S"] == ("S", 1) and comps["U"] == ("U", 1)
+
+
+def test_upstream_devices(spark):
+    # Made-up links: a chain of 20 devices, and a cycle X->Y->Z->X with a tail T->X.
+    parent = {f"C{i:02}": f"C{i - 1:02}" if i else None for i in range(20)}
+    parent |= {"X": "Y", "Y": "Z", "Z": "X", "T": "X", "ALONE": None}
+    expected = set()
+    for node in parent:
+        at, steps, seen = parent[node], 1, {node}
+        while at is not None and at not in seen:
+            expected.add((node, at, steps))
+            seen.add(at)
+            at, steps = parent[at], steps + 1
+    links = spark.createDataFrame(list(parent.items()), "key string, parent string")
+    assert {tuple(r) for r in topology.upstream(links).collect()} == expected
+    assert topology.upstream(links.where("parent IS NULL")).count() == 0

@@ -206,6 +206,24 @@ def compact(value: Column) -> Column:
     return F.regexp_replace(value, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]++', "$1")
 
 
+def plain_numbers(value: Column) -> Column:
+    """Compact JSON text with each number as its digits and a power of ten: ``1e2``, ``100.0`` -> ``1e2``.
+
+    Texts of equal values are equal, however their numbers were written and however large.
+    """
+    def plain(token: Column) -> Column:
+        part = [F.regexp_extract(token, r"^(-?)([0-9]+)\.?([0-9]*)[eE]?([+-]?[0-9]*)$", i) for i in range(1, 5)]
+        digits = F.regexp_replace(F.concat(part[1], part[2]), "^0+", "")
+        kept = F.regexp_replace(digits, "0+$", "")
+        power = (F.coalesce(part[3].try_cast("bigint"), F.lit(0)) - F.length(part[2])
+                 + F.length(digits) - F.length(kept))
+        number = F.when(kept == "", F.lit("0")).otherwise(F.concat(part[0], kept, F.lit("e"), power.cast("string")))
+        return F.when(token.rlike("^[-0-9]"), number).otherwise(token)
+
+    tokens = F.regexp_extract_all(value, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++'), F.lit(0))
+    return F.array_join(F.transform(tokens, plain), "")
+
+
 def as_received(value: Column) -> Column:
     """The text of a payload that holds one object, with every number as it was written."""
     return _ws_trim(value)

@@ -1,4 +1,4 @@
-"""Faults behind the alarms: outages from raise to clear, and the counters before an alarm.
+"""Faults behind the alarms: outages, the counters before an alarm, and causes upstream.
 
 Rows are ordered only within a block of time, so neither a busy object nor a busy host is
 ever sorted in one task.
@@ -98,3 +98,39 @@ def counter_context(alarms: DataFrame, counters: DataFrame, lookback_seconds: in
                  (F.sum("total") / F.sum("n")).alias("avg_value"), F.max("last").alias("last"))
             .select("alarm.topic", "alarm.partition", "alarm.offset", "measurement", "alarm.ts", "key", "samples",
                     "min_value", "max_value", "avg_value", F.col("last.value").alias("last_value")))
+
+
+def root_causes(alarms: DataFrame, upstream: DataFrame, window_seconds: int = 600) -> DataFrame:
+    """Alarms that follow a critical alarm on a device upstream of their host.
+
+    ``alarms`` are keyed records, ``upstream`` comes from :func:`topology.upstream`. The cause
+    is the farthest upstream device with a critical alarm at most ``window_seconds`` earlier,
+    and there the first such alarm. Time is cut into blocks as long as the window, so the
+    first critical alarm lies either in the rest of the block where the window starts or at
+    the opening of the next; no alarm is paired with every critical one.
+    """
+    span = F.lit(window_seconds * 1_000_000)
+    block = _block(F.col("at"), window_seconds).alias("block")
+    rows = alarms.select("topic", "partition", "offset", "ts", "key",
+                         J.string_at(F.col("doc"), "$.perceivedSeverity").alias("severity")).distinct()
+    critical = rows.where("severity = 'CRITICAL'").select(
+        "key", F.unix_micros("ts").alias("at"), F.struct("ts", "partition", "offset").alias("cause")).select("*", block)
+    asked = (rows.where(~F.col("severity").eqNullSafe(F.lit("CLEARED")))
+             .select("key", F.struct("topic", "partition", "offset", "ts", "key").alias("alarm"),
+                     (F.unix_micros("ts") - span).alias("at"))
+             .join(upstream, "key").select(F.col("upstream").alias("key"), "steps", "alarm", "at", block)
+             .join(critical.select("key").distinct(), "key", "left_semi"))
+    # Backwards in time, the least cause so far is the next one; at equal times causes come first.
+    is_alarm = F.col("alarm").isNotNull()
+    since = (Window.partitionBy("key", "block").orderBy(F.desc("at"), is_alarm)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rest = critical.unionByName(asked, allowMissingColumns=True).withColumn("cause", F.min("cause").over(since))
+    opening = critical.groupBy("key", (F.col("block") - span).alias("block")).agg(F.min("cause").alias("opening"))
+    in_window = F.when(F.col("opening.ts") <= F.col("alarm.ts"), F.col("opening"))
+    causes = (rest.where(is_alarm).join(opening, ["key", "block"], "left")
+              .select("alarm", F.struct("steps", "key", F.coalesce("cause", in_window).alias("first")).alias("cause"))
+              .where("cause.first IS NOT NULL"))
+    return causes.groupBy("alarm").agg(F.max("cause").alias("cause")).select(
+        "alarm.*", F.col("cause.key").alias("cause_key"), "cause.steps",
+        F.col("cause.first.partition").alias("cause_partition"), F.col("cause.first.offset").alias("cause_offset"),
+        F.col("cause.first.ts").alias("cause_ts"))

@@ -122,7 +122,8 @@ def field_changes(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
         b = F.to_json(F.element_at(F.col("prev"), name))
         in_a = F.array_contains(F.map_keys("cur"), name)
         in_b = F.array_contains(F.map_keys("prev"), name)
-        return (in_a != in_b) | ~a.eqNullSafe(b)
+        same = F.when(a.eqNullSafe(b), True).otherwise(J.plain_numbers(a).eqNullSafe(J.plain_numbers(b)))
+        return (in_a != in_b) | ~same
 
     changed = F.array_sort(F.filter(names, differs))
     return pairs.select("key", "partition", "offset", "ts", changed.alias("changed"))

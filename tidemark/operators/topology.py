@@ -91,6 +91,28 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
             .select("key", "parent", "root", F.col("d").cast("int").alias("depth")))
 
 
+def upstream(links: DataFrame) -> DataFrame:
+    """``key, upstream, steps``: each device above a node once, with the parent steps to it.
+
+    ``links`` has the columns of :func:`parents`. Every round doubles the distance covered,
+    until one finds nothing new; around a cycle a node is never above itself.
+    """
+    folder = session.run_folder(links.sparkSession, "upstream")
+    jump = _written(links.where("parent IS NOT NULL").select("key", F.col("parent").alias("far")), folder, "jump-0")
+    known, found, span = jump.select("key", F.col("far").alias("upstream"), F.lit(1).alias("steps")), jump.count(), 1
+    while True:
+        beyond = known.select(F.col("key").alias("far"), "upstream", (F.col("steps") + span).alias("steps"))
+        reached = known.unionByName(jump.join(beyond, "far").select("key", "upstream", "steps"))
+        known = _written(reached.where("key <> upstream").groupBy("key", "upstream").agg(F.min("steps").alias("steps")),
+                         folder, f"known-{span}")
+        before, found = found, known.count()
+        if found == before:
+            return known
+        onward = jump.select(F.col("key").alias("far"), F.col("far").alias("farther"))
+        span *= 2
+        jump = _written(jump.join(onward, "far").select("key", F.col("farther").alias("far")), folder, f"jump-{span}")
+
+
 def components(rolled: DataFrame) -> DataFrame:
     """Connected groups of the undirected concentrator graph.
 

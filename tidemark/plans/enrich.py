@@ -134,29 +134,6 @@ def rejects(inventory: DataFrame, facts: DataFrame, profile: Profile,
     return feeds.distinct_records(both)
 
 
-def reason_counts(inventory: DataFrame, facts: DataFrame, profile: Profile,
-                  marks: DataFrame | None = None) -> DataFrame:
-    """Records read per side and reason ('keyed' for usable records)."""
-    d = feeds.distinct_records(_read_side(inventory, profile.dim_topic, profile.dim_start, marks))
-    _, d_reason = J.dimension_key(J.decode(F.col("value")), profile.dim_key_path)
-    d = d.select(
-        F.lit("dimension").alias("side"), F.coalesce(d_reason, F.lit("keyed")).alias("reason"))
-    f = feeds.distinct_records(_read_side(facts, profile.fact_topic, profile.fact_start, marks))
-    _, f_reason = J.fact_key(J.decode(F.col("value")), profile.fact_key_path, profile.delimiter)
-    f = f.select(F.lit("fact").alias("side"), F.coalesce(f_reason, F.lit("keyed")).alias("reason"))
-    return (d.unionByName(f).groupBy("side", "reason")
-            .agg(F.count(F.lit(1)).alias("records")))
-
-
-def write_output(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write enriched (or quarantined) rows to a folder, replacing an earlier run.
-
-    A backfill is rebuilt whole, so replacing is what makes a rerun safe; use
-    :func:`tidemark.streaming.tables.merge_by_key` to upsert into a kept table.
-    """
-    rows.write.mode("overwrite").format(fmt).save(path)
-
-
 _SEP = "\u0000"
 
 

@@ -17,6 +17,7 @@ from tidemark.functions import json as J
 from tidemark.operators import analytics, faults, feed_health, inventory, keys, topology
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
+from tidemark.streaming import tables
 
 AS_OF_DEFAULT = "2026-03-03T00:00:00Z"
 
@@ -77,16 +78,19 @@ def _job(spark, folder, name: str, fact_table: str, **kw) -> DataFrame:
     return enrich.enrich(t.inventory, t.feed(fact_table), p, t.marks, **kw)
 
 
-def _written_job(spark, folder, name: str, fact_table: str) -> DataFrame:
-    """Run a job into a new folder, rejected records beside its output, and read it back."""
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Write a query's rows to a table of their own and read them back."""
+    return tables.replace(rows, session.run_folder(rows.sparkSession, name))
+
+
+def _written_job(spark, folder, name: str, fact_table: str, from_marks: bool = True) -> DataFrame:
+    """Run a job into new tables, its rejected records beside its output, and read that back."""
     t = Tables(spark, folder)
     p = t.profile(name)
     run = session.run_folder(spark, f"job-{name}")
     sides = (t.inventory, t.feed(fact_table))
-    enrich.write_output(enrich.rejects(*sides, p, t.marks), f"{run}/rejects")
-    rows = enrich.enrich(*sides, p, t.marks)
-    enrich.write_output(rows, f"{run}/out")
-    return spark.read.schema(rows.schema).parquet(f"{run}/out")
+    tables.replace(enrich.rejects(*sides, p, t.marks, from_marks=from_marks), f"{run}/rejects")
+    return tables.replace(enrich.enrich(*sides, p, t.marks, from_marks=from_marks), f"{run}/out")
 
 
 def job_alarms(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,36 +115,34 @@ def job_alarms_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """The alarm enrichment over the whole alarm history."""
-    return _job(spark, folder, "alarms", "alarm_feed", from_marks=False)
+    return _written_job(spark, folder, "alarms", "alarm_feed", from_marks=False)
 
 
 def backfill_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The counter enrichment over the whole counter history."""
-    return _job(spark, folder, "metrics", "metric_feed", from_marks=False)
-
-
-def job_from_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Every profile of the profile table, each with its own topics, paths and target field."""
-    t = Tables(spark, folder)
-    return enrich.enrich_all(t.inventory, t.alarms.unionByName(t.counters), t.profiles(), t.marks)
+    return _written_job(spark, folder, "metrics", "metric_feed", from_marks=False)
 
 
-def write_profiles(spark: SparkSession, folder: str, out_root: str) -> list[str]:
-    """Run every profile and write its output under ``out_root/<out_topic>``.
+def write_profiles(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Run every profile, each with its own topics, paths and target field.
 
-    Rejected records of each profile go to ``out_root/<out_topic>.rejects/<profile>``.
-    Returns the output folders written.
+    ``root/out`` keeps the output in one folder per output topic and profile, ``root/rejects``
+    the rejected records of each profile. A rerun on ``root`` replaces the current version.
     """
     t = Tables(spark, folder)
-    facts = t.alarms.unionByName(t.counters)
-    written = []
-    for p in t.profiles():
-        out = f"{out_root}/{p.out_topic}/profile={p.profile}"
-        enrich.write_output(enrich.enrich(t.inventory, facts, p, t.marks), out)
-        enrich.write_output(enrich.rejects(t.inventory, facts, p, t.marks),
-                            f"{out_root}/{p.out_topic}.rejects/profile={p.profile}")
-        written.append(out)
-    return written
+    facts, listed = t.alarms.unionByName(t.counters), t.profiles()
+    rejects = _union([enrich.rejects(t.inventory, facts, p, t.marks).withColumn("profile", F.lit(p.profile))
+                      for p in listed])
+    tables.replace(rejects, f"{root}/rejects", ["profile"])
+    out_topics = F.create_map(*[F.lit(text) for p in listed for text in (p.profile, p.out_topic)])
+    rows = enrich.enrich_all(t.inventory, facts, listed, t.marks)
+    return tables.replace(rows.withColumn("out_topic", out_topics[F.col("profile")]), f"{root}/out",
+                          ["out_topic", "profile"]).select(*rows.columns)
+
+
+def job_from_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The enrichment job for every profile of the profile table."""
+    return write_profiles(spark, folder, session.run_folder(spark, "profiles"))
 
 
 def default_on_miss(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +153,7 @@ def default_on_miss(spark: SparkSession, folder: str) -> DataFrame:
 def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the alarm job reads but cannot key, with side and reason."""
     t = Tables(spark, folder)
-    return enrich.rejects(t.inventory, t.alarms, t.profile("alarms"), t.marks)
+    return _written(enrich.rejects(t.inventory, t.alarms, t.profile("alarms"), t.marks), "quarantine")
 
 
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +228,7 @@ def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Counters whose value is absent, null or not a number."""
-    return feed_health.value_problems(Tables(spark, folder).counters)
+    return _written(feed_health.value_problems(Tables(spark, folder).counters), "counter-quarantine")
 
 
 def repeated_fact_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,7 +304,7 @@ def hot_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def inventory_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The last keyed inventory record per host key."""
-    return inventory.snapshot(Tables(spark, folder).inventory)
+    return _written(inventory.snapshot(Tables(spark, folder).inventory), "inventory")
 
 
 def inventory_as_of(spark: SparkSession, folder: str, at: str = AS_OF_DEFAULT) -> DataFrame:
@@ -312,7 +314,7 @@ def inventory_as_of(spark: SparkSession, folder: str, at: str = AS_OF_DEFAULT) -
 
 def inventory_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Validity history of the inventory records of every host key."""
-    return inventory.versions(Tables(spark, folder).inventory)
+    return _written(inventory.versions(Tables(spark, folder).inventory), "inventory-versions")
 
 
 def inventory_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,6 +497,13 @@ def alarm_counter_context(spark: SparkSession, folder: str, lookback_seconds: in
     return faults.counter_context(alarms, counters, lookback_seconds)
 
 
+def alarm_root_causes(spark: SparkSession, folder: str, window_seconds: int = 600) -> DataFrame:
+    """Alarms that follow a critical alarm on a device upstream of their host."""
+    alarms = keys.usable(keys.keyed_facts(Tables(spark, folder).alarms))
+    above = topology.upstream(topology.parents(inventory_snapshot(spark, folder)))
+    return faults.root_causes(alarms, above, window_seconds)
+
+
 def metric_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute counter statistics per host and measurement."""
     return analytics.metric_windows(_keyed_counters(spark, folder))

@@ -17,7 +17,7 @@ from tidemark import session
 from tidemark.functions import json as J
 from tidemark.operators import keys
 from tidemark.plans import enrich as batch
-from tidemark.plans import profiles
+from tidemark.plans import profiles, queries
 from tidemark.plans.queries import Tables
 from tidemark.sources import feeds
 from tidemark.streaming import enrich as live
@@ -101,17 +101,6 @@ def cold_start_seeded(spark: SparkSession, folder: str, cut: DataFrame | None =
     return _stream_job(spark, folder, "alarms", "alarm_feed", seed=seed, inventory_from=cut)
 
 
-def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched alarm documents as committed by an exactly-once, value-only file sink."""
-    t = Tables(spark, folder)
-    p = t.profile("alarms")
-    run = session.run_folder(spark, "sink")
-    inv, fac = live.file_sources(spark, folder, "inventory_feed.parquet", "alarm_feed.parquet")
-    live.start(live.keyed_union(inv, fac, p, t.marks), f"{run}/out", f"{run}/checkpoint",
-               value_only=True).awaitTermination()
-    return spark.read.schema("value STRING").parquet(f"{run}/out")
-
-
 # ---------------------------------------------------------------- at-least-once topic sink
 
 SINK_SCHEMA = T.StructType([
@@ -294,8 +283,6 @@ def alarm_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the alarm job, then the backfill, then the job again into one keyed table."""
-    from tidemark.plans import queries
-
     run = session.run_folder(spark, "enriched-table")
     schema = live.OUTPUT_SCHEMA
     steps = [queries.job_alarms, queries.backfill_alarms, queries.job_alarms]

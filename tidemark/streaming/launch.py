@@ -52,7 +52,7 @@ def launch(spark: SparkSession, folder: str, inventory: str, facts: str, profile
     for table in (inventory, facts):
         landed = feeds.read_feed(spark, feeds.table_path(folder, table))
         feed_health.assert_valid(feed_health.validation(landed, table))
-    landed_facts = feeds.read_feed(spark, feeds.table_path(folder, facts), spread=False)
+    landed_facts = feeds.read_feed(spark, feeds.table_path(folder, facts))
     marks = start_positions(spark, landed_facts, profile.fact_topic, f"{root}/starts")
     sources = live.file_sources(spark, folder, f"{inventory}.parquet", f"{facts}.parquet")
     live.quarantine(*sources, profile, marks, f"{root}/rejects",

@@ -1,50 +1,60 @@
-"""Small committed tables for streaming upserts: versions written whole, then marked.
-
-``foreachBatch`` gives each micro-batch an id that is reused when a batch is
-retried after a failure. Each version is written to its own folder named by
-that id and becomes visible only when its commit marker exists, so a retried
-batch rewrites the same version and readers never see a half-written one.
-Both the version folders and the commit records are written with Spark's
-writers, so the table may live on any storage Spark can write.
+"""Small committed tables for upserts and reruns: versions written whole, then recorded.
+
+Each version is written to a new folder and becomes visible with its commit record, so
+readers never see a half-written one and nothing written before is touched. ``foreachBatch``
+reuses a batch's id when it retries the batch: the retry commits that version again, with
+the same rows. Folders and records are written with Spark's writers, so the table may live
+on any storage Spark can write. Old versions stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _latest(spark: SparkSession, path: str, before: int | None = None) -> Row | None:
     try:
-        marks = (spark.read.schema("version BIGINT").option("recursiveFileLookup", "true")
-                 .json(f"{path}/_commits"))
+        commits = spark.read.schema("version BIGINT, folder STRING").json(f"{path}/_commits")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return sorted(int(r.version) for r in marks.collect())
+        return None
+    if before is not None:
+        commits = commits.where(F.col("version") < before)
+    return commits.agg(F.max(F.struct("version", "folder")).alias("latest")).first().latest
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    vs = [v for v in _versions(spark, path) if before is None or v < before]
-    return vs[-1] if vs else None
+    latest = _latest(spark, path, before)
+    return None if latest is None else latest.version
 
 
 def read(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
     """The latest committed version (optionally the latest older than ``before``)."""
-    v = latest_version(spark, path, before)
-    if v is None:
+    latest = _latest(spark, path, before)
+    if latest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={v}")
+    return spark.read.schema(schema).parquet(f"{path}/{latest.folder}")
+
+
+def commit(df: DataFrame, path: str, version: int, split_by: list[str] | None = None) -> None:
+    """Write ``df`` as ``version``, in one folder per value of ``split_by``, then its commit record."""
+    folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*split_by or []).parquet(f"{path}/{folder}")
+    (df.sparkSession.createDataFrame([(version, folder)], "version BIGINT, folder STRING")
+     .write.mode("append").json(f"{path}/_commits"))
 
 
-def commit(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as ``version``, then its commit record (idempotent per version)."""
-    df.write.mode("overwrite").parquet(f"{path}/v={version}")
+def replace(df: DataFrame, path: str, split_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and read it back."""
     spark = df.sparkSession
-    (spark.createDataFrame([(version,)], "version BIGINT")
-     .write.mode("overwrite").json(f"{path}/_commits/{version}"))
+    latest = latest_version(spark, path)
+    commit(df, path, 0 if latest is None else latest + 1, split_by)
+    return read(spark, path, df.schema)
 
 
 def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
