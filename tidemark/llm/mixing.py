@@ -65,6 +65,7 @@ def mix(
     text: str = "text",
     source: str = "source",
     slices: int = 4096,
+    size: Column | None = None,
 ) -> DataFrame:
     """One row per document: id, source, size, source_size, target and taken, in words.
 
@@ -72,7 +73,7 @@ def mix(
     first, then documents by sampling key until the target is met; the one document at the
     border is taken in part, so every source meets its target to the word. `quality` is a
     positive weight of a document (null or not positive: 1). Null is a source of its own.
-    Documents without words are never taken.
+    Documents without words are never taken. Pass `size` if the words are counted already.
 
     A source is not ordered in one task: the keys of a source fall into `slices` ranges whose
     sums are added up first, and only documents of one range are ordered together.
@@ -82,7 +83,7 @@ def mix(
     sized = documents.select(
         F.col(id_col).alias("id"),
         F.col(source).alias("source"),
-        word_count(F.col(text)).alias("size"),
+        (word_count(F.col(text)) if size is None else size).alias("size"),
         (-F.log(uniform) / F.coalesce(weight, F.lit(1.0))).alias("key"),
     ).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices).cast("int"))
     # Read once: the sizes feed the targets, the slice sums and the result.
@@ -110,10 +111,13 @@ def mix(
 
 
 def by_quality_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with a sampling weight: 2 if labelled good, 0.5 if labelled poor, else 1."""
+    """The size of each document and its sampling weight: 2 if labelled good, 0.5 if poor, else 1.
+
+    Words are counted before the join, so no text is shuffled.
+    """
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
     rated = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).select("doc_id", weight.alias("sampling_weight"))
-    return documents.select("doc_id", "text", "source").join(rated, "doc_id", "left")
+    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).join(rated, "doc_id", "left")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +129,7 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     rated = by_quality_labels(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    return mix(rated, (3, 1, 2), 1.5, quality=F.col("sampling_weight"))
+    return mix(rated, (3, 1, 2), 1.5, quality=F.col("sampling_weight"), size=F.col("size"))
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
