@@ -9,7 +9,7 @@ import numpy as np
 from tidemark.llm.components import connected
 from tidemark.llm.fm_index import WaveletMatrix
 from tidemark.llm.near_duplicates import near_duplicate_groups
-from tidemark.llm.repeats import without_repeats
+from tidemark.llm.repeats import split_by_size, without_repeats
 from tidemark.llm.signature_tree import SignatureTree, bitmap
 from tidemark.llm.words import shingle_set, word_hashes
 
@@ -56,8 +56,7 @@ def test_groups_equal_all_pairs(documents):
     assert got == _groups(texts)
 
 
-def test_repeats_equal_brute_force(documents):
-    texts = _texts()
+def _without_repeats(texts):
     first, expected = {}, {}
     for n, text in enumerate(texts):
         words, keep = (text or "").split(), None
@@ -67,11 +66,29 @@ def test_repeats_equal_brute_force(documents):
                 keep[i : i + 50] = [False] * 50
         kept = [w for w, k in zip(words, keep) if k]
         expected[n] = (len(words), len(words) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+    return expected
+
+
+def test_repeats_equal_brute_force(documents):
+    texts = _texts()
     rows = without_repeats(documents(texts)).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == expected
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == _without_repeats(texts)
     assert sum(r.n_removed for r in rows) > 0
 
 
+def test_a_footer_in_many_documents_is_never_indexed_at_once(spark, documents):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    footer = words(60)
+    texts = [" ".join(words(70) + footer + words(70)) for _ in range(300)] + _texts()
+    rows = without_repeats(documents(texts), index_words=2000).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows} == _without_repeats(texts)
+
+    stretches = spark.createDataFrame([(n % 7 // 6, n, bytes(4 * 65)) for n in range(300)], "anchor long, id long, words binary")
+    indexed, large = split_by_size(stretches, 65 * 50)
+    assert {r.anchor for r in indexed.collect()} == {1} and {r.anchor for r in large.collect()} == {0}
+
+
 def test_empty_tables(documents):
     empty = documents(["x"]).limit(0)
     assert near_duplicate_groups(empty).count() == 0

@@ -3,13 +3,14 @@
 A passage is a run of `length` words. Passages are routed by their anchor, the smallest hash
 of the phrases inside, so equal passages meet in one shard; only text around anchors that
 several documents share is sent at all. Each shard builds an FM-index of the distinct
-stretches of text it received and streams them through it by backward search.
+stretches of text it received and streams them through it by backward search. Anchors with
+more text than an index should hold are settled passage by passage with a grouped minimum.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import distinct
 from tidemark.llm.fm_index import PhraseIndex
+from tidemark.llm.sizes import broadcast_if_small
 from tidemark.llm.words import mixed, windows, word_hashes
 from tidemark.session import saved
 
@@ -106,21 +108,75 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield found()
 
 
+def _word_ranges(stretches: Iterable[tuple[int, int, np.ndarray]], length: int) -> pa.RecordBatch:
+    """Word ranges of the repeated passages of stretches (id, start, which passages are repeated)."""
+    ids, starts, ends = [], [], []
+    for id_, start, repeated in stretches:
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], repeated, [False])).view(np.int8)))
+        ids += [id_] * (len(edges) // 2)
+        starts += (start + edges[0::2]).tolist()
+        ends += (start + edges[1::2] + length - 1).tolist()
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], names=["id", "first", "last"]
+    )
+
+
 def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Word ranges of each stretch that lie in passages with an earlier owner."""
     for batch in batches:
-        ids, starts, ends = [], [], []
-        for id_, start, earliest in zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True):
-            repeated = np.frombuffer(earliest, np.int64) < id_
-            edges = np.flatnonzero(np.diff(np.concatenate(([False], repeated, [False])).view(np.int8)))
-            ids += [id_] * (len(edges) // 2)
-            starts += (start + edges[0::2]).tolist()
-            ends += (start + edges[1::2] + length - 1).tolist()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], names=["id", "first", "last"]
+        rows = zip(*(batch.column(k).to_pylist() for k in range(3)), strict=True)
+        yield _word_ranges(((id_, start, np.frombuffer(earliest, np.int64) < id_) for id_, start, earliest in rows), length)
+
+
+def _passages(stretch: bytes, length: int) -> np.ndarray:
+    """A hash for every passage of a stretch."""
+    return windows(mixed(np.frombuffer(stretch, np.uint32).astype(np.uint64)), length).view(np.int64)
+
+
+def _listed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """(anchor, id, words) to a row (anchor, id, passage) for every distinct passage."""
+    for batch in batches:
+        rows, found, size = [], [], 0
+        for row, words in enumerate(batch.column(2)):
+            rows.append(row)
+            found.append(distinct(_passages(words.as_py(), length)))
+            size += len(found[-1])
+            if size >= SHARD_WORDS or row == batch.num_rows - 1:
+                of = pa.array(np.repeat(rows, [len(f) for f in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(np.concatenate(found))], names=["anchor", "id", "passage"]
+                )
+                rows, found, size = [], [], 0
+
+
+def _not_new(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Word ranges of each stretch (id, start, words, new) whose passages are not among its new ones."""
+    for batch in batches:
+        rows = zip(*(batch.column(k) for k in range(4)), strict=True)
+        yield _word_ranges(
+            (
+                (id_.as_py(), start.as_py(), ~np.isin(_passages(words.as_py(), length), np.array(new.as_py() or [], np.int64)))
+                for id_, start, words, new in rows
+            ),
+            length,
         )
 
 
+def _ranges_by_passage(stretches: DataFrame, length: int) -> DataFrame:
+    """Ranges (id, first, last) of repeated words, for anchors with any amount of text.
+
+    The minimum per passage is combined before it is shuffled, and each passage is then new
+    in one document only, so what many documents share is never gathered or joined by key.
+    """
+    listed = stretches.select("anchor", "id", "words").mapInArrow(lambda b: _listed(b, length), "anchor long, id long, passage long")
+    new = listed.groupBy("anchor", "passage").agg(F.min("id").alias("id")).groupBy("anchor", "id").agg(F.collect_list("passage").alias("new"))
+    return (
+        stretches.join(new, ["anchor", "id"], "left")
+        .select("id", "start", "words", "new")
+        .mapInArrow(lambda b: _not_new(b, length), "id long, first long, last long")
+    )
+
+
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, digests = [], [], []
@@ -138,13 +194,21 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, DataFrame]:
+def split_by_size(stretches: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches whose anchors have at most `most` words in all, and the other ones."""
+    size = F.sum(F.length("words")) / np.dtype(np.uint32).itemsize
+    large = stretches.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > most).select("anchor").transform(saved)
+    large = broadcast_if_small(large)
+    return stretches.join(large, "anchor", "left_anti"), stretches.join(large, "anchor", "left_semi")
+
+
+def repeated_ranges(texts: DataFrame, length: int = 50, index_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """What to remove from texts (id, text): whole copies and word ranges.
 
     The first table has (id, copy) for every document, where copy says that an earlier
     document has the same sequence of at least `length` words. The second has (id, first,
     last) ranges of words, last exclusive, for the other documents. `length` is a multiple
-    of ten.
+    of ten. Anchors with more than `index_words` words are not indexed; the ranges are the same.
     """
     marked = texts.mapInArrow(
         lambda b: _anchors(b, length), "id long, n_words long, same binary, anchors array<long>"
@@ -168,8 +232,9 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
         .mapInArrow(lambda b: _stretches(b, length), "anchor long, content binary, id long, start int, words binary")
         .transform(saved)
     )
+    indexed, large = split_by_size(stretches, index_words)
     earliest = (
-        stretches.groupBy("anchor", "content")
+        indexed.groupBy("anchor", "content")
         .agg(F.min("id").alias("owner"), F.first("words").alias("words"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -177,15 +242,17 @@ def repeated_ranges(texts: DataFrame, length: int = 50) -> tuple[DataFrame, Data
         .mapInArrow(lambda b: _search(b, length), "content binary, earliest binary")
     )
     ranges = (
-        stretches.select("content", "id", "start")
+        indexed.select("content", "id", "start")
         .join(earliest, "content")
         .select("id", "start", "earliest")
         .mapInArrow(lambda b: _covered(b, length), "id long, first long, last long")
     )
-    return copies, ranges
+    return copies, ranges.unionByName(_ranges_by_passage(large, length))
 
 
-def without_repeats(documents: DataFrame, length: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(
+    documents: DataFrame, length: int = 50, id_col: str = "doc_id", text: str = "text", index_words: int = SHARD_WORDS
+) -> DataFrame:
     """One row per document: its id, n_words, n_removed and kept_sha256.
 
     A word goes if it lies in a run of `length` words that also occurs in a document with a
@@ -193,7 +260,7 @@ def without_repeats(documents: DataFrame, length: int = 50, id_col: str = "doc_i
     joined by one space. Null texts have no words.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    copies, ranges = repeated_ranges(texts, length)
+    copies, ranges = repeated_ranges(texts, length, index_words)
     merged = ranges.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     return (
         texts.join(copies.join(merged, "id", "left"), "id")
