@@ -110,6 +110,21 @@ def test_page_text(spark):
     assert got == {1: "One & text", 2: "Two", 3: "T\nA b c\nD", 4: "", 5: "cut off"}
 
 
+def test_copies_of_a_page_keep_its_text(spark):
+    story = "<div>A story that is told at several addresses</div><div>and goes on for a while</div>"
+    rows = [
+        (1, "http://a.x/b/1", f"<div>Menu</div>{story}"),
+        (2, "http://a.x/b/1?utm_source=x", f"<div>Menu</div>{story}"),
+        (3, "http://a.x/b/1?page=1", f"<div>Menu</div>{story}<div>3 s</div>"),
+        (4, "http://a.x/b/2", "<div>Menu</div><div>Two</div>"),
+        (5, "http://c.x/1", "<div>Only this</div>"),
+        (6, "http://c.x/1?page=1", "<div>Only this</div>"),
+    ]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = "A story that is told at several addresses\nand goes on for a while"
+    assert got == {1: text, 2: text, 3: f"{text}\n3 s", 4: "Two", 5: "Only this", 6: "Only this"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(9)
     for _ in range(500):
