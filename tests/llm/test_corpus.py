@@ -98,6 +98,24 @@ def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     assert hits >= 0.9 * 120
 
 
+def test_a_very_long_vector_leaves_other_neighbours_alone(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1500, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[11] *= 1e6
+    points[12] *= 1e25
+    points = points.astype(np.float32)
+    vectors = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "id long, vector array<float>")
+    got = {}
+    for r in neighbours.nearest(vectors, vectors.where("id % 50 = 7"), k=10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    exact, hits = points.astype(np.float64), 0
+    for query in range(7, 1500, 50):
+        order = [n for n in np.argsort(-(exact @ exact[query])) if n != query][:10]
+        hits += len(set(order) & got[query])
+    assert hits >= 0.98 * 300
+
+
 def test_page_text(spark):
     rows = [
         (1, "http://a.x/b/1", "<div>Menu</div><div>One &amp; text</div>"),

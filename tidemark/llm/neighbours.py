@@ -11,11 +11,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidemark.llm.proximity_graph import ProximityGraph
+from tidemark.llm.sizes import broadcast_if_small
 from tidemark.session import saved
 
 SHARDS = 8
 SHARD_ROWS = 250_000
 SEEN_CELLS = 1 << 26
+SCORED_CELLS = 1 << 23
 
 
 def _usable(vector: Column) -> Column:
@@ -24,6 +26,26 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _band(vector: Column) -> Column:
+    """A number that vectors share if their norms differ by less than a factor of four.
+
+    Norm 1 lies in the middle of its band, so rounding does not part unit vectors.
+    """
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x.cast("double"))))
+    squares = F.aggregate(vector, F.lit(0.0), lambda s, x: s + (x.cast("double") / largest) ** 2)
+    return F.floor((F.log2(largest) + F.log2(squares) / 2) / 2 + 0.5).cast("int")
+
+
+def _products(asked: np.ndarray, base: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Inner products in double precision of each query with the points found for it; -inf where none was."""
+    scores = np.empty(found.shape)
+    step = max(1, SCORED_CELLS // (found.shape[1] * base.shape[1]))
+    for at in range(0, len(asked), step):
+        points = base[found[at : at + step]].astype(np.float64)
+        scores[at : at + step] = np.matmul(points, asked[at : at + step, :, None].astype(np.float64))[:, :, 0]
+    return np.where(found >= 0, scores, -np.inf)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
     """The k nearest vectors of each query by inner product: (query_id, rank, vec_id, score).
 
@@ -32,8 +54,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128
     no part, and vectors meet only those of their own length. Equal vectors are one point of
     a graph with their k + 1 smallest ids, which is all that a result can show.
 
-    Points are spread over shards of at most SHARD_ROWS on average. A task builds the graph
-    of a shard and streams all queries through it by beam search; scores are exact.
+    Points of similar norm are spread over shards of at most SHARD_ROWS on average, so a very
+    long vector does not blur the distances between others. A task builds the graph of a shard
+    and streams all queries through it by beam search; all points met are ranked by exact scores.
     """
     usable = vectors.where(_usable(F.col("vector"))).select("id", "vector")
     smallest = W.partitionBy("vector").orderBy("id")
@@ -42,16 +65,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128
         .where(F.col("place") <= k + 1)
         .groupBy("vector")
         .agg(F.array_sort(F.collect_list("id")).alias("ids"))
-        .select(F.get("ids", 0).alias("point"), "ids", "vector", F.size("vector").alias("length"))
+        .select(F.get("ids", 0).alias("point"), "ids", "vector", F.size("vector").alias("length"), _band(F.col("vector")).alias("band"))
         .transform(saved)
     )
-    size, highest = points.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2))).first()
+    size = points.count()
     shards = max(SHARDS, -(-size // SHARD_ROWS))
-    shard = F.pmod(F.xxhash64("point"), F.lit(shards)).cast("int")
-    asked = queries.where(_usable(F.col("vector"))).withColumn("length", F.size("vector"))
-    rows = points.select("length", shard.alias("shard"), F.lit(0).alias("asks"), F.col("point").alias("id"), "vector").unionByName(
-        asked.select("length", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("asks"), "id", "vector")
-    )
+    # Each band has its share of the shards, and one at least.
+    bands = points.groupBy("length", "band").agg(F.ceil(F.count("*") * shards / max(size, 1)).cast("int").alias("parts")).transform(saved)
+    total = bands.agg(F.coalesce(F.sum("parts"), F.lit(1))).first()[0]
+    bands = broadcast_if_small(bands)
+    part = F.pmod(F.xxhash64("point"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    # Bands and their parts are numbered together.
+    shard = lambda number: (F.col("band").cast("long") * (1 << 32) + number).alias("shard")
+    asked = queries.where(_usable(F.col("vector"))).withColumn("length", F.size("vector")).join(bands, "length").withColumn("part", every)
+    rows = points.join(bands, ["length", "band"]).select(
+        "length", shard(part), F.lit(0).alias("asks"), F.col("point").alias("id"), "vector"
+    ).unionByName(asked.select("length", shard(F.col("part")), F.lit(1).alias("asks"), "id", "vector"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, parts, graph, base = None, [], [], None, None
@@ -71,22 +101,26 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128
                 if graph is None:
                     base, names = np.concatenate(parts), np.concatenate(ids)
                     # One more coordinate gives all points the same norm; near then means a large product.
-                    norms = np.einsum("nd,nd->n", base, base, dtype=np.float64)
-                    graph = ProximityGraph(np.c_[base, np.sqrt(np.maximum(highest - norms, 0))])
+                    scaled = base / np.abs(base).max().astype(np.float64)
+                    norms = np.einsum("nd,nd->n", scaled, scaled)
+                    graph = ProximityGraph(np.c_[scaled, np.sqrt(norms.max() - norms)])
                 step = max(1, min(512, SEEN_CELLS // len(base)))
                 for at in range(0, b - a, step):
                     asked = block[at : at + step]
-                    found = graph.search(np.c_[asked, np.zeros(len(asked))].astype(np.float32), beam)[0][:, : k + 1]
+                    scaled = asked / np.abs(asked).max(1, keepdims=True).astype(np.float64)
+                    found = graph.search(np.c_[scaled, np.zeros(len(asked))].astype(np.float32), beam)[0]
+                    scores = _products(asked, base, found)
+                    best = np.lexsort((names[found], -scores))[:, : k + 1]
+                    found, scores = np.take_along_axis(found, best, 1), np.take_along_axis(scores, best, 1)
                     row, column = np.nonzero(found >= 0)
-                    hits = found[row, column]
-                    scores = np.einsum("nd,nd->n", asked[row].astype(np.float64), base[hits].astype(np.float64))
+                    hits, scores = found[row, column], scores[row, column]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(own[a:b][at : at + step][row]), pa.array(names[hits]), pa.array(scores)], names=["query_id", "point", "score"]
                     )
 
     # Every shard is a range of its own, so two shards seldom share a task.
     found = (
-        rows.repartitionByRange(shards, "length", "shard")
+        rows.repartitionByRange(total, "length", "shard")
         .sortWithinPartitions("length", "shard", "asks")
         .mapInArrow(search, "query_id long, point long, score double")
     )
