@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm import contamination, credentials, html_blocks, main_text, mixing, neighbours, packing
+from tidemark.llm import contamination, credentials, html_blocks, main_text, mixing, near_duplicates, neighbours, packing
 
 
 def test_mix_meets_every_target(documents):
@@ -23,6 +23,23 @@ def test_mix_meets_every_target(documents):
     assert abs(sum(target.values()) - 1.5 * sum(size.values())) < 1e-6
 
 
+def test_null_and_repeated_ids_keep_their_documents(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(30))
+    item, named = text(), text()
+    texts = [(None, text()), (None, text()), (5, text()), (5, text()), (7, named), (None, named), (5, item)]
+    documents = spark.createDataFrame([(*row, "a") for row in texts], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(5, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = lambda found: sorted((r.doc_id or 0, r.text) for r in found.collect())
+    expected = sorted((n or 0, t) for n, t in texts[:5])
+    clean = contamination.drop_contaminated(spark, near_duplicates.drop_near_duplicates(spark, documents, str(tmp_path)), str(tmp_path))
+    assert rows(clean) == expected
+    mix = mixing.mixed_documents(spark, clean, str(tmp_path))
+    assert sum(len(r.text.split()) for r in mix.collect()) == 1.5 * 30 * 5
+    assert set(expected) <= set(rows(mix))
+
+
 def test_better_documents_come_first(documents):
     rows = documents(["w " * 10] * 2000, source=["a", "b"] * 1000).withColumn("q", F.when(F.col("doc_id") % 4 < 2, 4.0).otherwise(0.25))
     taken = mixing.mix(rows, (1, 1), 0.5, quality=F.col("q")).join(rows, "doc_id")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.mixing import SPACES
 from tidemark.llm.sizes import broadcast_if_small
-from tidemark.session import saved
+from tidemark.session import numbered, saved
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -97,5 +97,6 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no benchmark item, with their columns unchanged."""
-    found = find_items(documents, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    rows = numbered(documents)
+    found = find_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key").select("row_key").distinct()
+    return rows.join(found, "row_key", "left_anti").select(documents.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemark.session import saved
+from tidemark.session import numbered, saved
 
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -66,6 +66,7 @@ def mix(
     source: str = "source",
     slices: int = 4096,
     size: Column | None = None,
+    draw: Column | None = None,
 ) -> DataFrame:
     """One row per document: id, source, size, source_size, target and taken, in words.
 
@@ -73,13 +74,14 @@ def mix(
     first, then documents by sampling key until the target is met; the one document at the
     border is taken in part, so every source meets its target to the word. `quality` is a
     positive weight of a document (null or not positive: 1). Null is a source of its own.
-    Documents without words are never taken. Pass `size` if the words are counted already.
+    Documents without words are never taken. Pass `size` if the words are counted already,
+    and `draw` if another value than the id is to decide the sampling key.
 
     A source is not ordered in one task: the keys of a source fall into `slices` ranges whose
     sums are added up first, and only documents of one range are ordered together.
     """
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
-    uniform = (F.pmod(F.xxhash64(F.lit("mix"), F.col(id_col)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    uniform = (F.pmod(F.xxhash64(F.lit("mix"), F.col(id_col) if draw is None else draw), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = documents.select(
         F.col(id_col).alias("id"),
         F.col(source).alias("source"),
@@ -110,14 +112,14 @@ def mix(
     )
 
 
-def by_quality_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def by_quality_labels(documents: DataFrame, labels: DataFrame, *others: str) -> DataFrame:
     """The size of each document and its sampling weight: 2 if labelled good, 0.5 if poor, else 1.
 
-    Words are counted before the join, so no text is shuffled.
+    Words are counted before the join, so no text is shuffled. `others` are columns to keep.
     """
     weight = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0)
     rated = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).select("doc_id", weight.alias("sampling_weight"))
-    return documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).join(rated, "doc_id", "left")
+    return documents.select("doc_id", *others, "source", word_count(F.col("text")).alias("size")).join(rated, "doc_id", "left")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,9 +129,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed(spark, documents, folder).select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    rated = by_quality_labels(documents, spark.read.parquet(f"{folder}/labels.parquet"))
-    return mix(rated, (3, 1, 2), 1.5, quality=F.col("sampling_weight"), size=F.col("size"))
+def mixed(spark: SparkSession, documents: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
+    rated = by_quality_labels(documents, spark.read.parquet(f"{folder}/labels.parquet"), *{id_col} - {"doc_id"})
+    draw = F.coalesce("doc_id", id_col)
+    return mix(rated, (3, 1, 2), 1.5, quality=F.col("sampling_weight"), id_col=id_col, size=F.col("size"), draw=draw)
 
 
 def mixed_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -138,13 +141,14 @@ def mixed_documents(spark: SparkSession, documents: DataFrame, folder: str) -> D
     The document at a source's border comes in with its first words only, joined by one
     space; n_chars is the length of the text that comes in, where there is such a column.
     """
-    parts = mixed(spark, documents, folder).where("taken > 0").select("doc_id", "size", "taken")
+    numbers = numbered(documents)
+    parts = mixed(spark, numbers, folder, "row_key").where("taken > 0").select("row_key", "size", "taken")
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     repeated = parts.withColumn("copy", F.explode(copies)).select(
-        "doc_id", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("words"), "size"
+        "row_key", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("words"), "size"
     )
     shortened = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", SPACES, " ")), " "), 1, F.col("words").cast("int")), " ")
-    rows = documents.join(repeated, "doc_id").withColumn(
+    rows = numbers.join(repeated, "row_key").withColumn(
         "text", F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("text"))
     )
     if "n_chars" in documents.columns:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected
 from tidemark.llm.signature_tree import BITMAP_WORDS, SignatureTree, bitmap
 from tidemark.llm.words import mixed, shingle_set
-from tidemark.session import saved
+from tidemark.session import numbered, saved
 
 KEYS = 20
 SEEDS = mixed(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -170,6 +170,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, columns unchanged."""
-    kept = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
+    """The document with the smallest id of every near-duplicate group, columns unchanged.
+
+    Ids may be null, which counts as largest, or repeated: every row is a document of its own.
+    """
+    rows = numbered(documents)
+    groups = near_duplicate_groups(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return rows.join(kept, "row_key", "left_semi").select(documents.columns)

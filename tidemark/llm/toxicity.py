@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import distinct
 from tidemark.llm.characters import hashed_ngrams
 from tidemark.llm.folds import held_out
-from tidemark.session import saved
+from tidemark.session import numbered, saved
 
 ORDERS = (4, 5, 6)
 BITS = 20
@@ -164,11 +164,11 @@ def score(
     return documents.select(id_col, F.col(text).alias("text")).mapInArrow(rate, f"`{id_col}` {kind}, score double")
 
 
-def trained_scores(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+def trained_scores(spark: SparkSession, documents: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
     """Scores of `documents` from a model learnt on the folder's labels outside the held-out fold."""
     training = spark.read.parquet(f"{folder}/documents.parquet").where(~held_out(F.col("doc_id")))
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    return score(spark, documents, fit(training, labels)).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score(spark, documents, fit(training, labels), id_col).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,5 +181,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents without those predicted toxic, with their columns unchanged."""
-    rejected = trained_scores(spark, documents, folder).where("predicted = 1").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    rows = numbered(documents)
+    rejected = trained_scores(spark, rows, folder, "row_key").where("predicted = 1").select("row_key")
+    return rows.join(rejected, "row_key", "left_anti").select(documents.columns)
