@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tidemark.llm import language, toxicity
 
 SYLLABLES = {"aa": "ka lo mi ter".split(), "bb": "zu schi wen öd".split()}
@@ -43,3 +45,13 @@ def test_toxicity_without_labels(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(documents(["a b"]), labels)
     assert [r.score for r in toxicity.score(spark, documents(["a b"]), model).collect()] == [0.5]
+
+
+def test_toxicity_learns_from_3000_documents_of_a_class(spark):
+    ranked = [r.id for r in spark.range(3000).orderBy(F.xxhash64("id"), "id").collect()]
+    rows = [(n, "vilegrub" if k < 2000 else "rottenhusk", 1) for k, n in enumerate(ranked)] + [(n, "kalomi", 0) for n in range(3000, 6000)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(known.drop("toxic"), known.drop("text"))
+    new = spark.createDataFrame([(1, "rottenhusk"), (2, "zuschiwen")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in toxicity.score(spark, new, model).collect()}
+    assert got[1] > got[2] + 0.1
