@@ -30,13 +30,17 @@ DIGIT = 8
 PIECE = 1 << 20
 BLOCK_BYTES = 1 << 22
 SORTED_BYTES = 1 << 21
+#: Bits of an anchor that are shuffled; anchors that agree in them only cost a comparison.
+ANCHOR_BITS = np.uint64((1 << 48) - 1)
+#: Text around an anchor is counted in this many bytes, rounded up.
+QUANTUM = 256
 FACTORS = mixed(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 #: What a block is told about its texts.
 SHARED, BUSY, COPY = 0, 1, 2
 
-_FOUND = "anchor long, check long, id long, block long, row long, start long, size long, bytes binary"
-_RANGES = "block long, row long, first long, last long"
+_FOUND = "anchor long, check long, id long, block long, number long, start long, size long, bytes binary"
+_RANGES = "block long, number long, first long, last long"
 
 
 def _digits(data: np.ndarray) -> np.ndarray:
@@ -91,6 +95,8 @@ class _Block:
         self.data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.starts, self.ends = bounds[:-1] - bounds[0], bounds[1:] - bounds[0]
         self.rows = texts["row"].to_numpy()
+        # Equal in every pass, however the texts of the block are ordered.
+        self.numbers = np.unique(self.rows, return_inverse=True)[1]
 
     def stretches(self, length: int, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, strings, anchor) of the stretches in texts that are no copies."""
@@ -105,7 +111,7 @@ class _Block:
             if len(at):
                 anchors = anchors[at]
                 edges = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (at[1:] != at[:-1] + 1)))
-                found.append((at[edges] + piece, np.diff(np.append(edges, len(at))), anchors[edges]))
+                found.append((at[edges] + piece, np.diff(np.append(edges, len(at))), anchors[edges] & ANCHOR_BITS))
         starts, strings, anchors = (np.concatenate(part) for part in zip(*found, strict=True))
         return starts, strings, anchors
 
@@ -119,7 +125,7 @@ def _values(notes: pa.Table, kind: int) -> np.ndarray:
 
 
 def _list_anchors(texts: pa.Table, notes: pa.Table, length: int) -> pa.Table:
-    """Distinct anchors of a block, with the bytes around them."""
+    """Distinct anchors of a block, with the amount of text around them."""
     anchors = size = np.empty(0, np.int64)
     if texts.num_rows:
         _, strings, found = _Block(texts).stretches(length, _values(notes, COPY))
@@ -129,7 +135,7 @@ def _list_anchors(texts: pa.Table, notes: pa.Table, length: int) -> pa.Table:
         anchors = found[first].view(np.int64)
         size = np.add.reduceat(strings + length - 1, first) if len(first) else size
     block = texts["block"][0].as_py() if texts.num_rows else 0
-    return pa.table({"anchor": anchors, "block": np.full(len(anchors), block), "size": size})
+    return pa.table({"anchor": anchors, "block": np.full(len(anchors), block), "size": -(-size // QUANTUM)})
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Table]:
@@ -158,7 +164,7 @@ def _shared(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordB
         first = np.append(True, anchors[1:] != anchors[:-1])
         group = np.cumsum(first) - 1
         several = np.bincount(group)[group] > 1
-        busy = np.add.reduceat(size, np.flatnonzero(first))[group] > most
+        busy = np.add.reduceat(size, np.flatnonzero(first))[group] * QUANTUM > most
         kind = np.where(busy, BUSY, SHARED)[several]
         columns = [pa.array(table["block"].to_numpy()[several]), pa.array(kind, pa.int32()), pa.array(anchors[several])]
         yield pa.RecordBatch.from_arrays(columns, names=["block", "kind", "value"])
@@ -168,9 +174,10 @@ def _cut(texts: pa.Table, notes: pa.Table, length: int) -> pa.Table:
     """The stretches of a block whose anchor another text has.
 
     Around busy anchors each string goes on its own, as a hash without its bytes, and only
-    from the first text of the block that has it; what later texts repeat is settled here.
+    from the first text of the block that has it; what later texts repeat is settled here,
+    and so are whole copies.
     """
-    names = ["anchor", "check", "id", "block", "row", "start", "size", "bytes"]
+    names = ["anchor", "check", "id", "block", "number", "start", "size", "bytes"]
     kinds = [*[pa.int64()] * 7, pa.binary()]
     if not texts.num_rows:
         return pa.table([pa.array([], k) for k in kinds], names=names)
@@ -186,12 +193,18 @@ def _cut(texts: pa.Table, notes: pa.Table, length: int) -> pa.Table:
 
     def rows(key: np.ndarray, check: pa.Array, at: np.ndarray, size: np.ndarray, content: pa.Array) -> pa.Table:
         text = block.text_at(at)
-        places = [ids[text], np.full(len(at), texts["block"][0].as_py()), block.rows[text], at - block.starts[text], size]
+        places = [ids[text], np.full(len(at), texts["block"][0].as_py()), block.numbers[text], at - block.starts[text], size]
         return pa.table([pa.array(key.view(np.int64)), check, *map(pa.array, places), content], names=names)
 
     at, size = starts[chosen], strings[chosen]
     content = pa.array([block.data[a : a + n + length - 1].tobytes() for a, n in zip(at.tolist(), size.tolist(), strict=True)], pa.binary())
     found = [rows(anchors[chosen], pa.nulls(len(at), pa.int64()), at, size, content)]
+
+    def settled(at: np.ndarray, size: np.ndarray) -> pa.Table:
+        return rows(mixed(at.astype(np.uint64)), pa.nulls(len(at), pa.int64()), at, size, pa.nulls(len(at), pa.binary()))
+
+    copies = np.flatnonzero(np.isin(block.rows, _values(notes, COPY)))
+    found.append(settled(block.starts[copies], (block.ends - block.starts)[copies] - length + 1))
     if busy.any():
         at = np.concatenate([np.arange(a, a + n) for a, n in zip(starts[busy].tolist(), strings[busy].tolist(), strict=True)])
         key, check = np.empty(len(at), np.uint64), np.empty(len(at), np.uint64)
@@ -210,9 +223,7 @@ def _cut(texts: pa.Table, notes: pa.Table, length: int) -> pa.Table:
         found.append(rows(key[open_], pa.array(check[open_].view(np.int64)), at[open_], np.ones(len(open_), np.int64), pa.nulls(len(open_), pa.binary())))
         if len(later):
             edges = np.flatnonzero(np.append(True, later[1:] != later[:-1] + 1))
-            runs = np.diff(np.append(edges, len(later)))
-            settled = later[edges]
-            found.append(rows(mixed(settled.astype(np.uint64)), pa.nulls(len(runs), pa.int64()), settled, runs, pa.nulls(len(runs), pa.binary())))
+            found.append(settled(later[edges], np.diff(np.append(edges, len(later)))))
     return pa.concat_tables(found)
 
 
@@ -256,8 +267,8 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
     """Byte ranges to remove, from stretches and single strings sorted by anchor."""
 
     def ranges(table: pa.Table, row: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
-        places = (table[name].to_numpy()[row] for name in ("block", "row"))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*places, first, last)], names=["block", "row", "first", "last"])
+        places = (table[name].to_numpy()[row] for name in ("block", "number"))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*places, first, last)], names=["block", "number", "first", "last"])
 
     for table in _whole_groups(batches, SORTED_BYTES):
         has_bytes = table["bytes"].is_valid().to_numpy()
@@ -285,13 +296,13 @@ def _remove(texts: pa.Table, ranges: pa.Table) -> pa.Table:
     if not texts.num_rows:
         return pa.table([pa.array([], k) for k in (*[pa.int64()] * 4, pa.string())], names=names)
     block = _Block(texts)
-    order = np.argsort(block.rows)
-    low, high = (np.searchsorted(block.rows[order], ranges["row"].to_numpy(), side) for side in ("left", "right"))
+    order = np.argsort(block.numbers)
+    low, high = (np.searchsorted(block.numbers[order], ranges["number"].to_numpy(), side) for side in ("left", "right"))
     # A row that occurs several times in the table loses the same bytes each time.
     each = np.repeat(np.arange(len(low)), high - low)
     text = order[low[each] + np.arange(len(each)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
     first = block.starts[text] + ranges["first"].to_numpy()[each]
-    last = np.minimum(block.starts[text] + ranges["last"].to_numpy()[each], block.ends[text])
+    last = block.starts[text] + ranges["last"].to_numpy()[each]
     size = len(block.data) + 1
     gone = np.cumsum(np.bincount(first, minlength=size) - np.bincount(last, minlength=size))[:-1] > 0
     removed, spans, digests = [], [], []
@@ -345,9 +356,8 @@ def without_repeated_bytes(
     shared = listed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _shared(b, busy_bytes), "block long, kind int, value long")
     stretches = blocks.cogroup(shared.unionByName(copies).groupBy("block")).applyInArrow(lambda left, right: _cut(left, right, length), _FOUND)
     ranges = stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(lambda b: _search(b, length), _RANGES)
-    whole_texts = copies.select("block", F.col("value").alias("row"), F.lit(0).cast("long").alias("first"), F.lit(1 << 40).alias("last"))
     return (
-        blocks.cogroup(ranges.unionByName(whole_texts).groupBy("block"))
+        blocks.cogroup(ranges.groupBy("block"))
         .applyInArrow(_remove, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
         .withColumnRenamed("id", id_col)
     )
