@@ -135,8 +135,10 @@ def test_stream_single_trigger_equals_batch(spark, odd):
 
 
 def test_batch_plan_has_no_python_and_one_fact_shuffle_for_the_join(spark, sf001):
-    from tidemark.plans import queries
-    plan = queries.backfill_metrics(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    from tidemark.plans.queries import Tables
+    t = Tables(spark, sf001)
+    joined = enrich.enrich(t.inventory, t.counters, t.profile("metrics"), from_marks=False)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan
 

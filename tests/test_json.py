@@ -91,3 +91,36 @@ def test_numbers_compare_by_value(spark):
     rows = spark.createDataFrame([(i, text) for i, texts in enumerate(same) for text in texts], "i int, text string")
     plain = rows.select("i", J.plain_numbers(F.col("text")).alias("plain")).distinct().collect()
     assert len(plain) == len({r.plain for r in plain}) == len(same)
+
+
+BIG = "1234567890123456789012345678901234567890123"
+
+
+def test_numbers_stay_as_written_without_the_field(spark):
+    text = '{"enrichment":{"x":1},"a":1e400,"b":[-0.50,' + BIG + '],"c":"1e400 \\\\u0041 \\"2\\"","d":1,"d":{"2":2}, "enrichment" : 3}'
+    df = spark.createDataFrame([(text,)], "value string")
+    body = df.select(J.body_without(J.decode(F.col("value")), "enrichment", F.col("value"))).first()[0]
+    import json
+    exact = {"parse_float": str, "parse_int": str}
+    expected = json.loads(text, **exact)
+    del expected["enrichment"]
+    assert json.loads(body, **exact) == expected
+
+
+def test_encoding_keeps_numbers_beside_a_repeated_name(spark):
+    rows = [("t", 0, 1, None, None, '{"a":1,"a":1e400, "b":{"n":' + BIG + ',"n":' + BIG + '}}')]
+    df = spark.createDataFrame(rows, feeds.FEED_SCHEMA)
+    assert feed_health.encode_report(df).first().json == '{"a":1e400,"b":{"n":' + BIG + "}}"
+
+
+def test_changes_in_the_last_digit_are_seen(spark):
+    from datetime import datetime
+
+    from tidemark.operators import inventory
+
+    def record(offset, number):
+        return ("inv", 0, offset, datetime(2026, 3, 2, offset), None, '{"topology":{"HOSTNAME":"h"},"n":' + number + "}")
+
+    rows = [record(1, BIG), record(2, BIG[:-1] + "4"), record(3, BIG[:-1] + "4.0"), record(4, "1e400")]
+    changes = inventory.field_changes(spark.createDataFrame(rows, feeds.FEED_SCHEMA))
+    assert {r.offset: r.changed for r in changes.collect()} == {2: ["n"], 3: [], 4: ["n"]}

@@ -206,6 +206,34 @@ def compact(value: Column) -> Column:
     return F.regexp_replace(value, r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]++', "$1")
 
 
+# The tokens of a JSON text: strings, numbers, and whatever lies between them.
+_TOKENS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++'
+
+# Begins a string that stands for a number; no payload is expected to hold it.
+_NUMBER_MARK = r"\u0000tidemark-number:"
+
+
+def exact(value: Column) -> Column:
+    """Parse a payload into a VARIANT that keeps every number as written.
+
+    A VARIANT rounds numbers beyond 38 digits and loses those beyond a double, so numbers
+    go in as marked strings. Write such a document, or a part of it, with
+    :func:`exact_text`; its other values read as usual.
+    """
+    def marked(token: Column) -> Column:
+        number = F.concat(F.lit('"' + _NUMBER_MARK), token, F.lit('"'))
+        return F.when(token.rlike("^[-0-9]"), number).otherwise(token)
+
+    tokens = F.regexp_extract_all(value, F.lit(_TOKENS), F.lit(0))
+    return F.try_parse_json(F.array_join(F.transform(tokens, marked), ""))
+
+
+def exact_text(doc: Column) -> Column:
+    """Compact JSON text of a document read with :func:`exact`, its numbers as written."""
+    mark = '"' + _NUMBER_MARK.replace("\\", r"\\") + '([^"]++)"'
+    return F.regexp_replace(F.to_json(doc), mark, "$1")
+
+
 def plain_numbers(value: Column) -> Column:
     """Compact JSON text with each number as its digits and a power of ten: ``1e2``, ``100.0`` -> ``1e2``.
 
@@ -220,7 +248,7 @@ def plain_numbers(value: Column) -> Column:
         number = F.when(kept == "", F.lit("0")).otherwise(F.concat(part[0], kept, F.lit("e"), power.cast("string")))
         return F.when(token.rlike("^[-0-9]"), number).otherwise(token)
 
-    tokens = F.regexp_extract_all(value, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[-0-9][-+.0-9eE]*+|[^-"0-9]++'), F.lit(0))
+    tokens = F.regexp_extract_all(value, F.lit(_TOKENS), F.lit(0))
     return F.array_join(F.transform(tokens, plain), "")
 
 
@@ -234,12 +262,13 @@ def body_without(doc: Column, field: str, value: Column) -> Column:
 
     Only the exact, case-sensitive top-level name is removed; other case
     variants and nested fields of that name stay. ``value`` is the payload that
-    ``doc`` was read from; without the field its text stays as received.
+    ``doc`` was read from; without the field its text stays as received, and with
+    it every number does.
     """
     has = F.try_variant_get(doc, "$" + _name_step(field), "variant").isNotNull()
-    as_map = doc.try_cast("map<string,variant>")
+    as_map = exact(value).try_cast("map<string,variant>")
     kept = F.map_filter(as_map, lambda k, _v: k != F.lit(field))
-    return F.when(has, F.to_json(kept)).otherwise(as_received(value))
+    return F.when(has, exact_text(kept)).otherwise(as_received(value))
 
 
 def _name_step(field: str) -> str:

@@ -204,12 +204,14 @@ def key_report(feed: DataFrame, side: str, path: str, delimiter: str = "/") -> D
 
 
 def encode_report(feed: DataFrame) -> DataFrame:
-    """Compact text of every document: as written, or encoded anew where a field name repeats."""
+    """Compact text of every document: as written, or encoded anew where a field name repeats.
+
+    Numbers stay as written either way.
+    """
     d = J.with_doc(feeds.distinct_records(feed).select(*feeds.POSITION, "value"))
     d = d.where(F.col("doc").isNotNull())
-    encoded = J.encode(F.col("doc"))
-    repeats = _name_count(F.col("value")) > _name_count(encoded)
-    return d.select(*feeds.POSITION, F.when(repeats, encoded).otherwise(J.compact(F.col("value"))).alias("json"))
+    repeats = _name_count(F.col("value")) > _name_count(J.encode(F.col("doc")))
+    return d.select(*feeds.POSITION, F.when(repeats, J.exact_text(J.exact(F.col("value")))).otherwise(J.compact(F.col("value"))).alias("json"))
 
 
 def field_profile(feed: DataFrame) -> DataFrame:

@@ -112,14 +112,14 @@ def field_changes(feed: DataFrame, path: str = keys.DIM_PATH) -> DataFrame:
     """For every version after a key's first: the top-level fields that changed, sorted."""
     k = keyed_inventory(feed, path).select("key", "partition", "offset", "ts", "value")
     pairs = ordering.with_neighbour(k, ["value"], "prev_", "prev").where("prev_exists")
-    cur = J.decode(F.col("value")).try_cast("map<string,variant>")
-    prev = J.decode(F.col("prev_value")).try_cast("map<string,variant>")
+    cur = J.exact(F.col("value")).try_cast("map<string,variant>")
+    prev = J.exact(F.col("prev_value")).try_cast("map<string,variant>")
     pairs = pairs.select("key", "partition", "offset", "ts", cur.alias("cur"), prev.alias("prev"))
     names = F.array_distinct(F.concat(F.map_keys("cur"), F.map_keys("prev")))
 
     def differs(name: Column) -> Column:
-        a = F.to_json(F.element_at(F.col("cur"), name))
-        b = F.to_json(F.element_at(F.col("prev"), name))
+        a = J.exact_text(F.element_at(F.col("cur"), name))
+        b = J.exact_text(F.element_at(F.col("prev"), name))
         in_a = F.array_contains(F.map_keys("cur"), name)
         in_b = F.array_contains(F.map_keys("prev"), name)
         same = F.when(a.eqNullSafe(b), True).otherwise(J.plain_numbers(a).eqNullSafe(J.plain_numbers(b)))
