@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.mixing import SPACES
 from tidemark.llm.sizes import broadcast_if_small
-from tidemark.session import numbered, saved
+from tidemark.llm.rows import content_key, unused_name
+from tidemark.session import saved
 
 
 def _shingles(text: Column, words: int) -> Column:
@@ -96,7 +97,11 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
-    rows = numbered(documents)
-    found = find_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key").select("row_key").distinct()
-    return rows.join(found, "row_key", "left_anti").select(documents.columns)
+    """The documents that hold no benchmark item, whatever columns they have.
+
+    Rows are told apart by their content, as equal rows hold the same items.
+    """
+    key = unused_name(documents, "content_key")
+    rows = documents.withColumn(key, content_key(F.col("text")))
+    found = find_items(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key).select(key).distinct().transform(saved)
+    return rows.join(broadcast_if_small(found), key, "left_anti").select(documents.columns)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidemark.session import numbered, saved
+from tidemark.llm.rows import numbered
+from tidemark.session import saved
 
 NOT_SPACE = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -141,16 +142,20 @@ def mixed_documents(spark: SparkSession, documents: DataFrame, folder: str) -> D
     The document at a source's border comes in with its first words only, joined by one
     space; n_chars is the length of the text that comes in, where there is such a column.
     """
-    numbers = numbered(documents)
-    parts = mixed(spark, numbers, folder, "row_key").where("taken > 0").select("row_key", "size", "taken")
+    numbers, key = numbered(documents)
+    parts = mixed(spark, numbers, folder, key).where("taken > 0").select(F.col(key).alias("number"), "size", "taken")
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     repeated = parts.withColumn("copy", F.explode(copies)).select(
-        "row_key", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("words"), "size"
+        "number", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).alias("words"), "size"
     )
-    shortened = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", SPACES, " ")), " "), 1, F.col("words").cast("int")), " ")
-    rows = numbers.join(repeated, "row_key").withColumn(
-        "text", F.when(F.col("words") < F.col("size"), shortened).otherwise(F.col("text"))
+    text = F.col("document.text")
+    shortened = F.array_join(F.slice(F.split(F.trim(F.regexp_replace(text, SPACES, " ")), " "), 1, F.col("words").cast("int")), " ")
+    # As one value, a document has no column that could clash with those of the mix.
+    whole = numbers.select(F.col(key).alias("number"), F.struct(*documents.columns).alias("document"))
+    rows = whole.join(repeated, "number").select(
+        F.col("document").withField("text", F.when(F.col("words") < F.col("size"), shortened).otherwise(text)).alias("document")
     )
     if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return rows.select(documents.columns)
+        length = F.length("document.text").cast(documents.schema["n_chars"].dataType)
+        rows = rows.select(F.col("document").withField("n_chars", length).alias("document"))
+    return rows.select("document.*")

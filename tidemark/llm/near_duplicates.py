@@ -2,9 +2,9 @@
 
 Equal shingle sets are one class from the start. MinHash keys bring similar classes into
 common buckets; each class is first compared with the smallest class of its buckets, which
-settles groups of any size with one comparison per member. What a bucket then still holds
-of different groups goes through a signature tree, and the pairs it cannot rule out are
-compared exactly. A pair at the threshold shares no bucket with probability below 1e-7.
+settles most groups of any size with one comparison per member. While that pays, buckets
+that still hold different groups get another class to compare with. What is left then goes
+through a signature tree, and the pairs it cannot rule out are compared exactly. A pair at the threshold shares no bucket with probability below 1e-7.
 """
 
 from __future__ import annotations
@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
+from tidemark.llm.rows import numbered
 from tidemark.llm.signature_tree import BITMAP_WORDS, SignatureTree, bitmap
 from tidemark.llm.words import mixed, shingle_set
-from tidemark.session import numbered, saved
+from tidemark.session import saved
 
 KEYS = 20
 SEEDS = mixed(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 TREE_MEMBERS = 4096
 STAR_MEMBERS = 1024
+MORE_CENTRES = 8
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -114,6 +116,19 @@ def _tree_candidates(buckets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (key, id, component, blocks) of the buckets that hold different groups."""
+    component = F.coalesce("component", "id")
+    grouped = buckets.select("key", "id").join(groups, F.col("id") == F.col("node"), "left").select("key", "id", component.alias("component"))
+    open_keys = (
+        grouped.groupBy("key")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / TREE_MEMBERS).alias("blocks"))
+        .where("low < high")
+        .select("key", "blocks")
+    )
+    return grouped.join(open_keys, "key")
+
+
 def near_duplicate_groups(
     documents: DataFrame, similarity: float = 0.75, size: int = 5, id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -139,18 +154,24 @@ def near_duplicate_groups(
     stars = in_buckets.where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _verified(texts, stars, similarity, size).transform(saved)
     groups = connected(links).transform(saved)
-
-    component = F.coalesce("component", "id")
-    grouped = in_buckets.join(groups, in_buckets["id"] == groups["node"], "left").select("key", "id", component.alias("component"), "members")
-    open_keys = (
-        grouped.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / TREE_MEMBERS).alias("blocks"))
-        .where("low < high")
-        .select("key", "blocks")
-    )
-    left = grouped.join(open_keys, "key").join(classes.select("id", "n_shingles", "bits"), "id")
-    known = stars.select("a", "b")
-    rest = _tree_candidates(left, similarity).join(known, ["a", "b"], "left_anti").transform(saved)
+    known, open_buckets = stars, _open_buckets(in_buckets, groups).transform(saved)
+    for turn in range(MORE_CENTRES):
+        centre = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id"))
+        centres = open_buckets.groupBy("key").agg(centre.alias("centre"))
+        pairs = open_buckets.join(centres, "key").where("component <> centre.component").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+        ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        pairs = pairs.distinct().transform(saved)
+        found = _verified(texts, pairs, similarity, size).transform(saved)
+        known, links = known.unionByName(pairs.select(*ordered)), links.unionByName(found)
+        n_found = found.count()
+        if n_found:
+            groups = connected(links).transform(saved)
+            open_buckets = _open_buckets(open_buckets, groups).transform(saved)
+        if 4 * n_found < pairs.count() or open_buckets.isEmpty():
+            break
+
+    left = open_buckets.join(classes.select("id", "n_shingles", "bits"), "id")
+    rest = _tree_candidates(left, similarity).join(known.distinct(), ["a", "b"], "left_anti").transform(saved)
     if not rest.isEmpty():
         more = _verified(texts, rest, similarity, size)
         groups = connected(links.unionByName(more)).transform(saved)
@@ -174,8 +195,9 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str)
 
     Ids may be null, which counts as largest, or repeated: every row is a document of its own.
     """
-    rows = numbered(documents)
-    groups = near_duplicate_groups(rows, id_col="row_key").join(rows.select("row_key", "doc_id"), "row_key")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
-    return rows.join(kept, "row_key", "left_semi").select(documents.columns)
+    rows, key = numbered(documents)
+    names = rows.select(F.col(key).alias("number"), "doc_id")
+    groups = near_duplicate_groups(rows, id_col=key).join(names, F.col(key) == F.col("number"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.number").alias(key))
+    return rows.join(kept, key, "left_semi").select(documents.columns)

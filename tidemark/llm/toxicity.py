@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import distinct
 from tidemark.llm.characters import hashed_ngrams
 from tidemark.llm.folds import held_out
-from tidemark.session import numbered, saved
+from tidemark.session import saved
 
 ORDERS = (4, 5, 6)
 BITS = 20
@@ -142,6 +142,12 @@ def _regress(
     return weights[:size], float(weights[size])
 
 
+def _probability(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
+    rows, buckets = _present(texts, model.weights != 0)
+    margin = np.bincount(rows, model.weights[buckets], len(texts)) + model.intercept
+    return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+
+
 def score(
     spark: SparkSession, documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -152,35 +158,39 @@ def score(
     shared = spark.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        chosen = model.weights != 0
         for batch in batches:
-            rows, buckets = _present(batch.column(1).to_pylist(), chosen)
-            margin = np.bincount(rows, model.weights[buckets], batch.num_rows) + model.intercept
-            probability = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(probability)], names=[id_col, "score"])
+            probability = pa.array(_probability(shared.value, batch.column(1).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), probability], names=[id_col, "score"])
 
     kind = documents.schema[id_col].dataType.simpleString()
     return documents.select(id_col, F.col(text).alias("text")).mapInArrow(rate, f"`{id_col}` {kind}, score double")
 
 
-def trained_scores(spark: SparkSession, documents: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """Scores of `documents` from a model learnt on the folder's labels outside the held-out fold."""
+def trained_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """A model learnt on the folder's labels outside the held-out fold."""
     training = spark.read.parquet(f"{folder}/documents.parquet").where(~held_out(F.col("doc_id")))
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    return score(spark, documents, fit(training, labels), id_col).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return fit(training, labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the fold it belongs to."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return trained_scores(spark, documents, folder).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"
+    return score(spark, documents, trained_model(spark, folder)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without those predicted toxic, with their columns unchanged."""
-    rows = numbered(documents)
-    rejected = trained_scores(spark, rows, folder, "row_key").where("predicted = 1").select("row_key")
-    return rows.join(rejected, "row_key", "left_anti").select(documents.columns)
+    """The documents without those predicted toxic, whatever columns they have.
+
+    Texts are scored where they are read, so no row needs a key and nothing is shuffled.
+    """
+    shared = spark.sparkContext.broadcast(trained_model(spark, folder))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = _probability(shared.value, batch.column("text").to_pylist()) < 0.5
+            yield batch.filter(pa.array(clean))
+
+    return documents.mapInArrow(keep, documents.schema)
