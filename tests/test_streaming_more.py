@@ -70,7 +70,7 @@ def test_snapshot_upserts_later_trigger_wins(spark, tmp_path):
     for i, rows in enumerate([first, second]):
         stream = _land(spark, tmp_path / "landing", i, rows)
         jobs.snapshot_upserts(spark, stream, table, ck).awaitTermination()
-        snap = {r.key: r.offset for r in tables.read(spark, table, jobs.SNAPSHOT_SCHEMA).collect()}
+        snap = {r.key: r.offset for r in jobs.current_inventory(spark, table).collect()}
         assert snap == ({"H": 2, "G": 7} if i == 0 else {"H": 3, "G": 7})
 
 

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # JSON documents may repeat a field name; like common JSON readers, the last one wins.
 _REQUIRED_CONF = {
@@ -70,13 +69,3 @@ def saved(rows: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(rows.sparkSession))
     return rows.checkpoint()
-
-
-def numbered(rows: DataFrame) -> DataFrame:
-    """The rows with a column row_key that no two of them share, whatever else they hold.
-
-    They are written under the checkpoint folder, so every later read sees the same keys.
-    """
-    path = run_folder(rows.sparkSession, "rows")
-    rows.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)

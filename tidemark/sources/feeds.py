@@ -57,15 +57,6 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(POSITION)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each message of a stream once, whatever files and triggers deliver it and in any order.
-
-    The positions seen are kept in the query's state store for good: a late copy may come
-    days after its original, and offsets need not rise from file to file.
-    """
-    return stream.dropDuplicates(POSITION)
-
-
 def replay(feed: DataFrame) -> DataFrame:
     """The whole feed from the first offset of every partition, each message once."""
     return distinct_records(feed)

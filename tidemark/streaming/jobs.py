@@ -22,6 +22,7 @@ from tidemark.plans.queries import Tables
 from tidemark.sources import feeds
 from tidemark.streaming import enrich as live
 from tidemark.streaming import tables
+from tidemark.streaming.arrivals import first_arrivals
 
 
 def _glob(table: str) -> str:
@@ -183,7 +184,10 @@ COUNTS_SCHEMA = T.StructType([
 
 def snapshot_upserts(spark: SparkSession, inventory_stream: DataFrame, table: str,
                      checkpoint: str, path: str = keys.DIM_PATH, available_now: bool = True):
-    """Keep ``table`` equal to the last record per key, merging each trigger by key."""
+    """Keep the last record per key in ``table``: each trigger adds only the keys it brought.
+
+    Read the table with :func:`current_inventory`; :func:`tables.compact` shortens it.
+    """
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         k = keys.usable(keys.keyed_dimensions(batch_df, path))
@@ -191,24 +195,27 @@ def snapshot_upserts(spark: SparkSession, inventory_stream: DataFrame, table: st
             F.max_by(F.struct("partition", "offset", "ts", "value"),
                      F.struct("ts", "partition", "offset")).alias("r"))
         latest = latest.select("key", "r.partition", "r.offset", "r.ts", "r.value")
-        current = tables.read(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
-        merged = tables.merge_by_key(current, latest, ["key"])
-        tables.commit(merged, table, batch_id)
+        tables.append(latest, table, batch_id)
 
     live.configure(spark)
-    once = feeds.first_arrivals(inventory_stream)
+    once = first_arrivals(inventory_stream)
     w = once.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def current_inventory(spark: SparkSession, table: str) -> DataFrame:
+    """The table kept by :func:`snapshot_upserts`."""
+    return tables.read_merged(spark, table, SNAPSHOT_SCHEMA, ["key"])
+
+
 def inventory_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current-inventory table maintained from the inventory stream."""
     session.prepare(spark)
     run = session.run_folder(spark, "snapshot-stream")
     inv = feeds.read_feed_stream(spark, folder, "inventory_feed.parquet")
     snapshot_upserts(spark, inv, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return tables.read(spark, f"{run}/table", SNAPSHOT_SCHEMA)
+    return current_inventory(spark, f"{run}/table")
 
 
 def reason_count_updates(spark: SparkSession, inventory_stream: DataFrame,
@@ -233,7 +240,7 @@ def reason_count_updates(spark: SparkSession, inventory_stream: DataFrame,
         tables.commit(total, table, batch_id)
 
     live.configure(spark)
-    w = feeds.first_arrivals(both).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    w = first_arrivals(both).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -5,6 +5,10 @@ readers never see a half-written one and nothing written before is touched. ``fo
 reuses a batch's id when it retries the batch: the retry commits that version again, with
 the same rows. Folders and records are written with Spark's writers, so the table may live
 on any storage Spark can write. Old versions stay until the table's owner removes them.
+
+A large table of which each trigger changes a few keys is kept in layers instead: a trigger
+appends its rows, readers take the last one per key, and :func:`compact` now and then writes
+all layers as the next version.
 """
 
 from __future__ import annotations
@@ -14,15 +18,29 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def _latest(spark: SparkSession, path: str, before: int | None = None) -> Row | None:
+_RECORD = "version BIGINT, folder STRING"
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        commits = spark.read.schema("version BIGINT, folder STRING").json(f"{path}/_commits")
+        return spark.read.schema(_RECORD).json(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+def _record(spark: SparkSession, path: str, version: int, folder: str) -> None:
+    spark.createDataFrame([(version, folder)], _RECORD).write.mode("append").json(path)
+
+
+def _latest(spark: SparkSession, path: str, before: int | None = None) -> Row | None:
+    commits = _log(spark, f"{path}/_commits")
+    if commits is None:
+        return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
     return commits.agg(F.max(F.struct("version", "folder")).alias("latest")).first().latest
@@ -45,8 +63,7 @@ def commit(df: DataFrame, path: str, version: int, split_by: list[str] | None =
     """Write ``df`` as ``version``, in one folder per value of ``split_by``, then its commit record."""
     folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
     df.write.partitionBy(*split_by or []).parquet(f"{path}/{folder}")
-    (df.sparkSession.createDataFrame([(version, folder)], "version BIGINT, folder STRING")
-     .write.mode("append").json(f"{path}/_commits"))
+    _record(df.sparkSession, f"{path}/_commits", version, folder)
 
 
 def replace(df: DataFrame, path: str, split_by: list[str] | None = None) -> DataFrame:
@@ -57,6 +74,48 @@ def replace(df: DataFrame, path: str, split_by: list[str] | None = None) -> Data
     return read(spark, path, df.schema)
 
 
+def _layers(spark: SparkSession, path: str) -> tuple[int, list[str]]:
+    """The version that the layers lie on (-1 without one) and the folders of the layers."""
+    base = latest_version(spark, path)
+    base = -1 if base is None else base
+    layers = _log(spark, f"{path}/_layers/{base}")
+    if layers is None:
+        return base, []
+    # A retried trigger writes its layer again, with the same rows; one of the two counts.
+    return base, [r.folder for r in layers.groupBy("version").agg(F.max("folder").alias("folder")).collect()]
+
+
+def append(rows: DataFrame, path: str, version: int) -> None:
+    """Add ``rows``, one per key, as the layer of trigger ``version``."""
+    spark = rows.sparkSession
+    base = latest_version(spark, path)
+    base = -1 if base is None else base
+    if version <= base:
+        return
+    folder = f"layer-{version}-{uuid.uuid4().hex[:12]}"
+    rows.withColumn("layer", F.lit(version).cast("bigint")).write.parquet(f"{path}/{folder}")
+    _record(spark, f"{path}/_layers/{base}", version, folder)
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The last row per key over all layers of the table."""
+    _, folders = _layers(spark, path)
+    rows = read(spark, path, schema).withColumn("layer", F.lit(-1).cast("bigint"))
+    if folders:
+        layered = T.StructType([*schema.fields, T.StructField("layer", T.LongType())])
+        rows = rows.unionByName(spark.read.schema(layered).parquet(*[f"{path}/{f}" for f in folders]))
+    last = F.max_by(F.struct(*schema.fieldNames()), "layer").alias("last")
+    return rows.groupBy(*[F.col(k).alias(f"{k}_") for k in keys]).agg(last).select("last.*")
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> None:
+    """Write all layers as one version, between triggers; a retry of an earlier one adds nothing."""
+    _, folders = _layers(spark, path)
+    if folders:
+        newest = max(int(f.split("-")[1]) for f in folders)
+        commit(read_merged(spark, path, schema, keys), path, newest)
+
+
 def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
     """Insert missing keys and replace existing rows by the incoming row; never delete."""
     kept = current.join(incoming.select(*keys).distinct(), keys, "left_anti")
