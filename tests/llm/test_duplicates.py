@@ -8,7 +8,8 @@ import numpy as np
 
 from tidemark.llm.components import connected
 from tidemark.llm.fm_index import WaveletMatrix
-from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm import near_duplicates
+from tidemark.llm.near_duplicates import joining_links, near_duplicate_groups
 from tidemark.llm.repeats import split_by_size, without_repeats
 from tidemark.llm.signature_tree import SignatureTree, bitmap
 from tidemark.llm.words import shingle_set, word_hashes
@@ -124,3 +125,30 @@ def test_word_hashes_do_not_depend_on_position():
     assert len(set(word_hashes(long).tolist())) == 2
     assert word_hashes("x ab\ncd")[1:].tolist() == word_hashes(long)[-2:].tolist()
     assert len(shingle_set("A b c d e")) == 1 and (shingle_set("A b c d e") == shingle_set("a B c d E")).all()
+
+
+def test_fewer_links_than_groups_join_all_that_is_similar():
+    rng = random.Random(6)
+    base = rng.sample(range(1 << 40), 60)
+    sets = [np.sort(np.array(rng.sample(base, 54) + rng.sample(range(1 << 40), 4), np.uint64) << np.uint64(20)) for _ in range(120)]
+    sets += [np.sort(np.array(rng.sample(range(1 << 40), 30), np.uint64) << np.uint64(20)) for _ in range(20)]
+    groups = np.array([n // 2 for n in range(len(sets))])
+    similar = lambda i, j: (c := len(np.intersect1d(sets[i], sets[j]))) >= 0.75 * (len(sets[i]) + len(sets[j]) - c)
+
+    def classes(pairs):
+        top = list(range(70))
+        for a, b in pairs:
+            a, b = top[groups[a]], top[groups[b]]
+            top = [b if t == a else t for t in top]
+        return [top.index(t) for t in top]
+
+    links = joining_links(sets, groups, 0.75)
+    assert len(links) < 70 and all(similar(i, j) for i, j in links)
+    assert classes(links) == classes([(i, j) for i, j in combinations(range(len(sets)), 2) if similar(i, j)])
+
+
+def test_large_buckets_get_further_centres(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TREE_MEMBERS", 3)
+    texts = _texts()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == _groups(texts)

@@ -2,9 +2,9 @@
 
 Equal shingle sets are one class from the start. MinHash keys bring similar classes into
 common buckets; each class is first compared with the smallest class of its buckets, which
-settles most groups of any size with one comparison per member. While that pays, buckets
-that still hold different groups get another class to compare with. What is left then goes
-through a signature tree, and the pairs it cannot rule out are compared exactly. A pair at the threshold shares no bucket with probability below 1e-7.
+settles most groups of any size with one comparison per member; very large buckets that
+still hold different groups get further classes to compare with. What is left goes through a
+signature tree, whose pairs are compared exactly where they can still join two groups. A pair at the threshold shares no bucket with probability below 1e-7.
 """
 
 from __future__ import annotations
@@ -19,20 +19,21 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected
 from tidemark.llm.rows import numbered
-from tidemark.llm.signature_tree import BITMAP_WORDS, SignatureTree, bitmap
+from tidemark.llm.signature_tree import SignatureTree, bitmap
 from tidemark.llm.words import mixed, shingle_set
 from tidemark.session import saved
 
 KEYS = 20
 SEEDS = mixed(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 TREE_MEMBERS = 4096
+TREE_SHINGLES = 1 << 21
 STAR_MEMBERS = 1024
 MORE_CENTRES = 8
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, sets, maps, keys = [], [], [], []
+        counts, sets, keys = [], [], []
         for text in batch.column(1):
             tokens = shingle_set(text.as_py(), size)
             counts.append(len(tokens))
@@ -40,19 +41,17 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 least = np.array([(tokens * seed).min() for seed in SEEDS])
                 pairs = mixed(least[0::2] ^ mixed(least[1::2] + np.arange(KEYS, dtype=np.uint64)))
                 sets.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
-                maps.append(bitmap(tokens).tobytes())
                 keys.append(pairs.view(np.int64))
             else:
-                sets.append(None), maps.append(None), keys.append([])
+                sets.append(None), keys.append([])
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(counts, pa.int64()),
                 pa.array(sets, pa.binary()),
-                pa.array(maps, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
             ],
-            names=["id", "n_shingles", "same", "bits", "keys"],
+            names=["id", "n_shingles", "same", "keys"],
         )
 
 
@@ -81,48 +80,77 @@ def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, size: int)
                 if not is_member:
                     centre = tokens
                     continue
-                both = np.sort(np.concatenate((centre, tokens)))
-                common = int((both[1:] == both[:-1]).sum())
-                if common >= similarity * (len(both) - common):
+                common = _overlap(centre, tokens)
+                if common >= similarity * (len(centre) + len(tokens) - common):
                     found.append(k)
             yield pa.RecordBatch.from_arrays([a.take(pa.array(found, pa.int64())), ids.take(pa.array(found, pa.int64()))], names=["a", "b"])
 
     return placed.repartition("a", "share").sortWithinPartitions("a", "share", "member").mapInArrow(compare, "a long, b long")
 
 
-def _tree_candidates(buckets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different groups in the same bucket that a signature tree cannot rule out."""
+def _overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of common values of two sets."""
+    both = np.sort(np.concatenate((a, b)))
+    return int((both[1:] == both[:-1]).sum())
 
-    def search(key: tuple, table: pa.Table) -> pa.Table:
-        ids, groups = table["id"].to_numpy(), table["component"].to_numpy()
-        maps = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITMAP_WORDS)
-        found = list(SignatureTree(maps, table["n_shingles"].to_numpy(), groups).pairs(similarity))
-        i = np.concatenate([ids[x] for x, _ in found]) if found else np.empty(0, np.int64)
-        j = np.concatenate([ids[y] for _, y in found]) if found else np.empty(0, np.int64)
-        return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+def joining_links(tokens: list[np.ndarray], groups: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links (i, j) that join all groups of the sets which any similar pair connects.
+
+    The signature tree proposes pairs of different groups, which are compared exactly. Pairs
+    of groups that are joined already need no comparison, so there are fewer links than groups.
+    """
+    top = {int(g): int(g) for g in groups}
+
+    def find(group: int) -> int:
+        while top[group] != group:
+            top[group] = group = top[top[group]]
+        return group
+
+    maps = np.array([bitmap(t) for t in tokens])
+    found, of = [], groups.tolist()
+    for left, right in SignatureTree(maps, np.fromiter(map(len, tokens), np.int64, len(tokens)), groups).pairs(similarity):
+        for i, j in zip(left.tolist(), right.tolist(), strict=True):
+            a, b = find(of[i]), find(of[j])
+            if a != b:
+                common = _overlap(tokens[i], tokens[j])
+                if common >= similarity * (len(tokens[i]) + len(tokens[j]) - common):
+                    top[a] = b
+                    found.append((i, j))
+    return found
+
+
+def _tree_links(buckets: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """Links (a, b) that join different groups of the same bucket."""
+
+    def search(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        tokens = [shingle_set(text.as_py(), size) for text in table["text"]]
+        found = np.array(joining_links(tokens, table["component"].to_numpy(), similarity), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
     # A large bucket is cut into blocks, and every pair of blocks is searched on its own.
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))
     spread = buckets.withColumn("block", block).withColumn("other", other)
     return (
-        spread.withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .select("key", "low", "high", "id", "component", "n_shingles", "bits")
+        spread.join(texts, "id")
+        .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", "text")
         .groupBy("key", "low", "high")
         .applyInArrow(search, "a long, b long")
-        .where("a <> b")
-        .distinct()
     )
 
 
 def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (key, id, component, blocks) of the buckets that hold different groups."""
+    """Members (key, id, n_shingles, component, blocks) of the buckets that hold different groups."""
     component = F.coalesce("component", "id")
-    grouped = buckets.select("key", "id").join(groups, F.col("id") == F.col("node"), "left").select("key", "id", component.alias("component"))
+    grouped = buckets.select("key", "id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left").select(
+        "key", "id", "n_shingles", component.alias("component")
+    )
+    blocks = F.ceil(F.greatest(F.count("*") / TREE_MEMBERS, F.sum("n_shingles") / TREE_SHINGLES))
     open_keys = (
         grouped.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / TREE_MEMBERS).alias("blocks"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
         .where("low < high")
         .select("key", "blocks")
     )
@@ -140,40 +168,34 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     signed = texts.mapInArrow(
-        lambda batches: _signatures(batches, size), "id long, n_shingles long, same binary, bits binary, keys array<long>"
+        lambda batches: _signatures(batches, size), "id long, n_shingles long, same binary, keys array<long>"
     ).transform(saved)
     classes = (
         signed.where("same is not null")
         .groupBy("same")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("keys").alias("keys"))
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
         .transform(saved)
     )
-    keyed = classes.select("id", F.explode("keys").alias("key"))
+    keyed = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
     in_buckets = keyed.join(shared, "key").transform(saved)
     stars = in_buckets.where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _verified(texts, stars, similarity, size).transform(saved)
     groups = connected(links).transform(saved)
-    known, open_buckets = stars, _open_buckets(in_buckets, groups).transform(saved)
+    open_buckets = _open_buckets(in_buckets, groups).transform(saved)
     for turn in range(MORE_CENTRES):
-        centre = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id"))
-        centres = open_buckets.groupBy("key").agg(centre.alias("centre"))
-        pairs = open_buckets.join(centres, "key").where("component <> centre.component").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
-        ordered = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        pairs = pairs.distinct().transform(saved)
-        found = _verified(texts, pairs, similarity, size).transform(saved)
-        known, links = known.unionByName(pairs.select(*ordered)), links.unionByName(found)
-        n_found = found.count()
-        if n_found:
+        large = open_buckets.where("blocks > 1")
+        if large.isEmpty():
+            break
+        centres = large.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("centre"))
+        pairs = large.join(centres, "key").where("component <> centre.component").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
+        found = _verified(texts, pairs.distinct().transform(saved), similarity, size).transform(saved)
+        if not found.isEmpty():
+            links = links.unionByName(found)
             groups = connected(links).transform(saved)
             open_buckets = _open_buckets(open_buckets, groups).transform(saved)
-        if 4 * n_found < pairs.count() or open_buckets.isEmpty():
-            break
-
-    left = open_buckets.join(classes.select("id", "n_shingles", "bits"), "id")
-    rest = _tree_candidates(left, similarity).join(known.distinct(), ["a", "b"], "left_anti").transform(saved)
-    if not rest.isEmpty():
-        more = _verified(texts, rest, similarity, size)
+    more = _tree_links(open_buckets, texts, similarity, size).transform(saved)
+    if not more.isEmpty():
         groups = connected(links.unionByName(more)).transform(saved)
 
     representative = classes.select("same", F.col("id").alias("first"))
