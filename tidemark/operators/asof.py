@@ -71,7 +71,7 @@ def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int,
 
 
 def asof_join(facts: DataFrame, dims: DataFrame,
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, placed: bool = False) -> DataFrame:
     """Attach to each fact the dimension version current at its ``ts``.
 
     ``facts``: one row per fact with ``key`` and ``ts`` (other columns pass).
@@ -79,17 +79,18 @@ def asof_join(facts: DataFrame, dims: DataFrame,
     offset`` and any further columns to carry (such as ``dim_json`` or a few
     extracted attributes). Adds ``dim_partition``, ``dim_offset``, ``dim_ts``,
     the carried columns (null on a miss) and ``matched``; exactly one output
-    row per fact.
+    row per fact. ``placed`` facts hold their time bucket as ``b`` and come
+    bucketed by (key, b), so they are joined without a shuffle.
     """
     carried = [c for c in dims.columns if c not in ("key", "ts", "partition", "offset")]
     vers = versions(dims.select("key", "ts", "partition", "offset", *carried))
-    f = facts.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
+    f = facts if placed else facts.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
     # Touch every fact column so this branch keeps the same upstream columns as
     # the join branch: the two then share one fact shuffle (and one parse).
     need = (f.groupBy("key", "b")
             .agg(F.count(F.struct(*[F.col(c) for c in facts.columns])).alias("facts"))
             .where(F.col("facts") > 0)
-            .select("key", "b"))
+            .select("key", "b")) if not placed else f.select("key", "b").distinct()
     cand = candidates(need, vers, bucket_seconds, carried).select(
         F.col("key").alias("c_key"), F.col("b").alias("c_b"),
         F.col("ts").alias("dim_ts"), F.col("next_ts").alias("c_next"),

@@ -74,15 +74,20 @@ def replace(df: DataFrame, path: str, split_by: list[str] | None = None) -> Data
     return read(spark, path, df.schema)
 
 
-def _layers(spark: SparkSession, path: str) -> tuple[int, list[str]]:
-    """The version that the layers lie on (-1 without one) and the folders of the layers."""
+def _layers(spark: SparkSession, path: str) -> dict[int, str]:
+    """The layers on top of the latest version, by trigger, with their folders."""
     base = latest_version(spark, path)
-    base = -1 if base is None else base
-    layers = _log(spark, f"{path}/_layers/{base}")
+    layers = _log(spark, f"{path}/_layers/{-1 if base is None else base}")
     if layers is None:
-        return base, []
+        return {}
     # A retried trigger writes its layer again, with the same rows; one of the two counts.
-    return base, [r.folder for r in layers.groupBy("version").agg(F.max("folder").alias("folder")).collect()]
+    return {r.version: r.folder for r in layers.groupBy("version").agg(F.max("folder").alias("folder")).collect()}
+
+
+def has_layer(spark: SparkSession, path: str, version: int) -> bool:
+    """Whether trigger ``version`` has added its layer, be it compacted since or not."""
+    base = latest_version(spark, path)
+    return (base is not None and version <= base) or version in _layers(spark, path)
 
 
 def append(rows: DataFrame, path: str, version: int) -> None:
@@ -97,23 +102,32 @@ def append(rows: DataFrame, path: str, version: int) -> None:
     _record(spark, f"{path}/_layers/{base}", version, folder)
 
 
-def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The last row per key over all layers of the table."""
-    _, folders = _layers(spark, path)
+def read_layers(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of all layers, or of those before a trigger, with the trigger as ``layer``.
+
+    Rows that were compacted have layer -1. ``schema`` may leave out columns.
+    """
+    folders = [f for version, f in _layers(spark, path).items() if before is None or version < before]
     rows = read(spark, path, schema).withColumn("layer", F.lit(-1).cast("bigint"))
     if folders:
         layered = T.StructType([*schema.fields, T.StructField("layer", T.LongType())])
         rows = rows.unionByName(spark.read.schema(layered).parquet(*[f"{path}/{f}" for f in folders]))
+    return rows
+
+
+def read_merged(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                before: int | None = None) -> DataFrame:
+    """The last row per key over the layers of the table, or over those before a trigger."""
+    rows = read_layers(spark, path, schema, before)
     last = F.max_by(F.struct(*schema.fieldNames()), "layer").alias("last")
     return rows.groupBy(*[F.col(k).alias(f"{k}_") for k in keys]).agg(last).select("last.*")
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> None:
     """Write all layers as one version, between triggers; a retry of an earlier one adds nothing."""
-    _, folders = _layers(spark, path)
-    if folders:
-        newest = max(int(f.split("-")[1]) for f in folders)
-        commit(read_merged(spark, path, schema, keys), path, newest)
+    layers = _layers(spark, path)
+    if layers:
+        commit(read_merged(spark, path, schema, keys), path, max(layers))
 
 
 def merge_by_key(current: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
