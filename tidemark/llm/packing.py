@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 #: How a text is split into words before byte pairs are merged, as the rank files expect.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A run that the tokenizer cannot take whole: its pattern overflows on very long white space,
+#: and merging the bytes of a very long word takes time by the square of its length.
+LONG_RUN = re.compile(r"\s{1024}|\S{1024}")
+
 PACKED = "ids binary, segment_starts array<int>, positions binary, doc_ids array<long>, offsets array<int>"
 
 
@@ -80,6 +85,12 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return sequences
 
 
+def parts(text: str) -> list[str]:
+    """The text, cut inside runs of white space or other characters that are very long."""
+    cuts = [0, *(run.end() for run in LONG_RUN.finditer(text)), len(text)]
+    return [text[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A byte-pair rank file: one base64 token and its id per line."""
     with open(path, "rb") as lines:
@@ -101,7 +112,8 @@ def pack(
     from 0 to the number of ids. positions: position of each token in its segment,
     starting again at 0 with every segment. doc_ids and offsets: the document of each
     segment and the segment's first token within it. A repeated row is packed as often as
-    it occurs; null and empty texts have no tokens and so no segment.
+    it occurs; null and empty texts have no tokens and so no segment. Words and white space
+    of more than a thousand characters are tokenized in parts; the ids still give the text.
 
     The pieces of about group_tokens tokens are packed together, which bounds memory and
     leaves at most a few sequences per group with room.
@@ -134,7 +146,8 @@ def pack(
         held = 0
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(value.as_py() or "", disallowed_special=())
+                encoded = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts(value.as_py() or "")]
+                ids = encoded[0] if len(encoded) == 1 else np.concatenate(encoded)
                 for offset in range(0, len(ids), sequence_length):
                     pieces.append(ids[offset : offset + sequence_length])
                     owners.append((doc_id, offset))
