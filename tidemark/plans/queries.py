@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import session
 from tidemark.functions import json as J
-from tidemark.operators import analytics, faults, feed_health, inventory, keys, topology
+from tidemark.operators import analytics, faults, feed_health, incidents, inventory, keys, topology
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
 from tidemark.streaming import tables
@@ -504,6 +504,11 @@ def alarm_root_causes(spark: SparkSession, folder: str, window_seconds: int = 60
     return faults.root_causes(alarms, above, window_seconds)
 
 
+def alarm_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of alarms that their source systems reported as correlated, one row per incident."""
+    return incidents.incidents(Tables(spark, folder).alarms)
+
+
 def metric_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute counter statistics per host and measurement."""
     return analytics.metric_windows(_keyed_counters(spark, folder))
