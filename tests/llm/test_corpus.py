@@ -96,6 +96,18 @@ def test_credentials_and_their_owners(documents):
     assert [rows[n].spans for n in (4, 5)] == ["", ""]
 
 
+def test_paths_are_no_credentials(documents):
+    # Made up for the test, as are the two keys.
+    texts = [
+        "see https://example.org/Docs/Guides/2024/Getting-Started_with_Spark",
+        "/home/Build7/src/main/java/org/Example/Reports/MonthlySummary",
+        "key q8ZkT2vLx9RbN4mWc7YpJ3hFs6DgA1eU",
+        "at https://example.org/q8ZkT2vLx9RbN4mWc7YpJ3hFs6DgA1eV end",
+    ]
+    rows = {r.doc_id: r.n_opaque for r in credentials.find_credentials(documents(texts, source=["a", "b", "c", "d"])).collect()}
+    assert rows == {0: 0, 1: 0, 2: 1, 3: 1}
+
+
 def test_nearest_vectors_with_ties_and_unusable_rows(spark):
     rng = np.random.default_rng(8)
     points = rng.normal(size=(600, 8)).astype(np.float32)

@@ -27,6 +27,9 @@ BASE_KINDS = (
 #: Long mixed strings that no base pattern names; reported only if one owner alone has them.
 OPAQUE_KIND = ("opaque", r"[A-Za-z0-9+/_-]{32,}", 0, 32)
 MIXED = r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"
+#: Places where a string changes between small letters, capitals and digits. Random strings do so
+#: at more than half of all characters, words and paths at less than a quarter.
+CHANGES = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
 
 
 def _matches(text: Column, number: int, kind: tuple[str, str, int, int]) -> Column:
@@ -62,8 +65,8 @@ def find_credentials(
     """One row per document row with its credential spans.
 
     Spans are kind:start:end in characters, end exclusive, ordered by start and then kind,
-    joined by commas. base_spans has the pattern kinds; spans adds long opaque strings that
-    overlap none of them and occur with a single owner. n_live counts spans whose value a
+    joined by commas. base_spans has the pattern kinds; spans adds long random strings, not
+    paths of words, that overlap none of them and occur with a single owner. n_live counts spans whose value a
     single owner has, n_example those of at least example_owners owners, each over the
     whole corpus. n_repositories is the largest number of repositories that share one of
     the document's values. Null texts count as empty; a null owner is one more owner.
@@ -84,13 +87,14 @@ def find_credentials(
             value = F.when(F.col("kind") == n, F.regexp_extract("found", pattern, group)).otherwise(value)
     least = F.element_at(F.array(*[F.lit(kind[3]) for kind in kinds]), F.col("kind") + 1)
     opaque = F.col("kind") == len(BASE_KINDS)
+    random = F.col("value").rlike(MIXED) & (4 * F.regexp_count("value", F.lit(CHANGES)) >= F.length("value"))
     spans = (
         rows.where(F.size("matches") > 0)
         .select("row", "repository", "owner", F.inline("matches"))
         .withColumn("end", F.sum(F.col("gap") + F.length("found")).over(so_far))
         .withColumn("start", F.col("end") - F.length("found"))
         .withColumn("value", value)
-        .where((F.length("value") >= least) & (~opaque | F.col("value").rlike(MIXED)))
+        .where((F.length("value") >= least) & (~opaque | random))
     )
     # An opaque string is new only where no base span overlaps it.
     by_start = W.partitionBy("row").orderBy("start", "kind")
