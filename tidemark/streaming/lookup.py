@@ -25,8 +25,8 @@ def held_records(spark: SparkSession, checkpoint: str) -> DataFrame:
              .load(checkpoint))
     # Every slice of a key holds the same record.
     return state.where("key.slice = 0").select(
-        "key.key", F.col("value.dim_partition").alias("partition"), F.col("value.dim_offset").alias("offset"),
-        F.col("value.dim_json").alias("value"))
+        "user_map_key.key", F.col("user_map_value.dim_partition").alias("partition"),
+        F.col("user_map_value.dim_offset").alias("offset"), F.col("user_map_value.dim_json").alias("value"))
 
 
 def job_lookup_state(spark: SparkSession, folder: str) -> DataFrame:
