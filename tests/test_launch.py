@@ -58,6 +58,16 @@ def test_invalid_landing_file_stops_the_launch(spark, tmp_path):
         launch.launch(spark, str(tmp_path), "inv", "fact", profiles.ALARMS, str(tmp_path / "job"), 1)
 
 
+def test_first_launch_in_a_new_session_sets_its_state_store(spark, tmp_path):
+    # Made-up feeds; the alarm is backlog and the inventory record has no host name.
+    for name, topic in (("inv", profiles.ALARMS.dim_topic), ("fact", profiles.ALARMS.fact_topic)):
+        spark.createDataFrame([(topic, 0, 1, START, None, "{}")], feeds.FEED_SCHEMA).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    root = str(tmp_path / "job")
+    launch.launch(spark.newSession(), str(tmp_path), "inv", "fact", profiles.ALARMS, root, 1)
+    assert [r.side for r in spark.read.parquet(f"{root}/rejects").collect()] == ["dimension"]
+
+
 def test_dominant_host_gives_the_same_rows_for_any_number_of_slices(spark, tmp_path):
     # Made-up feeds: every alarm comes from one host, whose record changes between arrivals.
     p, results = profiles.ALARMS, []
