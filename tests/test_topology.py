@@ -54,3 +54,10 @@ def test_upstream_devices(spark):
     links = spark.createDataFrame(list(parent.items()), "key string, parent string")
     assert {tuple(r) for r in topology.upstream(links).collect()} == expected
     assert topology.upstream(links.where("parent IS NULL")).count() == 0
+
+
+def test_rounds_do_not_pass_through_the_driver(spark):
+    rows = [(k, json.dumps({"topology": {"CONCENTRADOR": v}})) for k, v in {"A": None, "B": "A"}.items()]
+    rolled = topology.components(topology.rollup(spark.createDataFrame(rows, "key string, value string")))
+    plan = rolled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,7 +5,8 @@ functional graph: following parents from any node ends at a root or in a
 cycle. Roots and depths are found by pointer jumping (each round doubles the
 distance covered), so the number of distributed join rounds is about
 ``log2(nodes)`` however long the chains are, and no node's neighbourhood is
-ever gathered in one task. Lineage is cut every few rounds by writing the
+ever gathered in one task. The rounds join by shuffle: broadcasting the state in
+each of them would send it through the driver again and again. Lineage is cut every few rounds by writing the
 state under the session's shared checkpoint folder and reading it back.
 """
 
@@ -27,7 +28,7 @@ def parents(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
     """``key, parent``: the upper-cased concentrator when it is another node, else null."""
     d = J.with_doc(snap.select("key", "value"))
     cand = d.select("key", J.upper_key(J.string_at(F.col("doc"), path)).alias("cand"))
-    known = snap.select(F.col("key").alias("pk"))
+    known = snap.select(F.col("key").alias("pk")).hint("merge")
     joined = cand.join(known, cand["cand"] == known["pk"], "left")
     parent = F.when(F.col("pk").isNotNull() & (F.col("pk") != F.col("key")), F.col("pk"))
     return joined.select("key", parent.alias("parent"))
@@ -67,15 +68,15 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
     # there is the cycle's least key.
     st = par.select("key", F.coalesce("parent", "key").alias("a"), F.col("key").alias("m"))
     for i in range(rounds):
-        nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("m").alias("jm"))
+        nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("m").alias("jm")).hint("merge")
         st = (st.join(nxt, st["a"] == nxt["j"])
               .select("key", F.col("ja").alias("a"), F.least("m", "jm").alias("m")))
         st = _cut(st, i, folder, "cycle")
-    cyc = st.select(F.col("key").alias("j"), F.col("m").alias("cycle_min"))
+    cyc = st.select(F.col("key").alias("j"), F.col("m").alias("cycle_min")).hint("merge")
     roots = st.join(cyc, st["a"] == cyc["j"]).select("key", F.col("cycle_min").alias("root"))
 
     # Phase 2: cut the edge leaving each root, then count steps to it.
-    forest = (par.join(roots, "key")
+    forest = (par.join(roots.hint("merge"), "key")
               .select("key", "parent", "root",
                       F.when(F.col("key") == F.col("root"), F.lit(None))
                       .otherwise(F.col("parent")).alias("up")))
@@ -83,11 +84,11 @@ def rollup(snap: DataFrame, path: str = PARENT_PATH) -> DataFrame:
     st = forest.select("key", F.coalesce("up", "key").alias("a"),
                        F.when(F.col("up").isNull(), 0).otherwise(1).alias("d"))
     for i in range(rounds):
-        nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("d").alias("jd"))
+        nxt = st.select(F.col("key").alias("j"), F.col("a").alias("ja"), F.col("d").alias("jd")).hint("merge")
         st = (st.join(nxt, st["a"] == nxt["j"])
               .select("key", F.col("ja").alias("a"), (F.col("d") + F.col("jd")).alias("d")))
         st = _cut(st, i, folder, "depth")
-    return (forest.join(st, "key")
+    return (forest.join(st.hint("merge"), "key")
             .select("key", "parent", "root", F.col("d").cast("int").alias("depth")))
 
 
@@ -121,4 +122,4 @@ def components(rolled: DataFrame) -> DataFrame:
     """
     per_root = rolled.groupBy("root").agg(F.min("key").alias("component"),
                                           F.count(F.lit(1)).alias("size"))
-    return rolled.join(per_root, "root").select("key", "component", "size")
+    return rolled.join(per_root.hint("merge"), "root").select("key", "component", "size")
