@@ -3,8 +3,10 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
+from tidemark.operators import asof
 from tidemark.plans import enrich, profiles
 from tidemark.sources import feeds
 from tidemark.streaming import tables
@@ -125,3 +127,14 @@ def test_reason_counts_equal_output_and_rejects(spark, odd):
         assert {(side, reason): n for (name, side, reason), n in got.items() if name == p.profile and reason != "keyed"
                 } == {(r.side, r.reason): r["count"] for r in rejects}
         assert got[p.profile, "fact", "keyed"] == enrich.enrich(t.inventory, facts, p, t.marks).count()
+
+
+def test_records_repeated_for_every_bucket_are_not_broadcast(spark):
+    facts = spark.range(5).select("id", F.lit("h").alias("key"), F.timestamp_seconds("id").alias("ts"))
+    dims = spark.range(1, 3).select(F.lit("h").alias("key"), F.timestamp_seconds("id").alias("ts"),
+                                    F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    joined = asof.asof_join(facts.unionByName(facts), dims, 2, copies=True)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    found = {r.id: r.dim_offset for r in joined.collect()}
+    assert found == {0: None, 1: 1, 2: 2, 3: 2, 4: 2} and joined.count() == 5

@@ -71,7 +71,8 @@ def candidates(fact_buckets: DataFrame, vers: DataFrame, bucket_seconds: int,
 
 
 def asof_join(facts: DataFrame, dims: DataFrame,
-              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, placed: bool = False) -> DataFrame:
+              bucket_seconds: int = DEFAULT_BUCKET_SECONDS, placed: bool = False,
+              copies: bool = False) -> DataFrame:
     """Attach to each fact the dimension version current at its ``ts``.
 
     ``facts``: one row per fact with ``key`` and ``ts`` (other columns pass).
@@ -80,11 +81,15 @@ def asof_join(facts: DataFrame, dims: DataFrame,
     extracted attributes). Adds ``dim_partition``, ``dim_offset``, ``dim_ts``,
     the carried columns (null on a miss) and ``matched``; exactly one output
     row per fact. ``placed`` facts hold their time bucket as ``b`` and come
-    bucketed by (key, b), so they are joined without a shuffle.
+    bucketed by (key, b), so they are joined without a shuffle. With ``copies``
+    equal facts count once: they are dropped after the shuffle of the join, so
+    payloads travel no second time for it.
     """
     carried = [c for c in dims.columns if c not in ("key", "ts", "partition", "offset")]
     vers = versions(dims.select("key", "ts", "partition", "offset", *carried))
     f = facts if placed else facts.withColumn("b", bucket_of(F.col("ts"), bucket_seconds))
+    if copies:
+        f = f.repartition("key", "b").distinct()
     # Touch every fact column so this branch keeps the same upstream columns as
     # the join branch: the two then share one fact shuffle (and one parse).
     need = (f.groupBy("key", "b")
@@ -96,6 +101,9 @@ def asof_join(facts: DataFrame, dims: DataFrame,
         F.col("ts").alias("dim_ts"), F.col("next_ts").alias("c_next"),
         F.col("partition").alias("dim_partition"), F.col("offset").alias("dim_offset"),
         *carried)
+    # A record is repeated for every bucket that it serves. That makes this side far larger than
+    # its inputs let expect, so it must not be broadcast.
+    cand = cand.hint("merge")
     cond = ((f["key"] == cand["c_key"]) & (f["b"] == cand["c_b"])
             & (cand["dim_ts"] <= f["ts"])
             & (cand["c_next"].isNull() | (cand["c_next"] > f["ts"])))

@@ -38,7 +38,7 @@ def with_neighbour(df: DataFrame, cols: list[str], prefix: str, direction: str =
     inner = b.select("*", step(rec).over(w).alias("_in"), step(F.lit(True)).over(w).alias("_in_has"))
     edges = b.groupBy("key", "_blk").agg(pick(rec, F.struct(*ORDER)).alias("_edge"))
     wb = Window.partitionBy("key").orderBy("_blk")
-    edges = edges.select("key", "_blk", step("_edge").over(wb).alias("_across"))
+    edges = edges.select("key", "_blk", step("_edge").over(wb).alias("_across")).hint("merge")
     j = inner.join(edges, ["key", "_blk"])
     within = F.col("_in_has").isNotNull()
     value = F.when(within, F.col("_in")).otherwise(F.col("_across"))
