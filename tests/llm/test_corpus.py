@@ -157,6 +157,13 @@ def test_page_text(spark):
     assert got == {1: "One & text", 2: "Two", 3: "T\nA b c\nD", 4: "", 5: "cut off"}
 
 
+def test_pages_with_a_marked_article_are_compared_too(spark):
+    page = lambda n: f"<div>Site name</div><h1>Title {n}</h1><article><p>Story {n}</p><p>Same words</p></article><div class='ad'>Buy {n}</div>"
+    rows = [(n, f"http://a.x/b/{n}", page(n)) for n in (1, 2)] + [(3, "http://c.x/1", page(3))]
+    got = {r.page_id: r.text for r in main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: "Title 1\nStory 1\nSame words", 2: "Title 2\nStory 2\nSame words", 3: "Story 3\nSame words"}
+
+
 def test_copies_of_a_page_keep_its_text(spark):
     story = "<div>A story that is told at several addresses</div><div>and goes on for a while</div>"
     rows = [

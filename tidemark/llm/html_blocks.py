@@ -142,36 +142,38 @@ class _OpenElements:
             self.close_from(place)
 
 
-def text_blocks(page: str | None) -> tuple[list[str], list[str]]:
-    """Blocks of the article and blocks that no element assigns, each in page order.
+def page_blocks(page: str | None) -> list[tuple[str, str]]:
+    """All text blocks of a page in page order, each with where it stands.
 
-    Markup, scripts, hidden parts and marked surroundings are left out. References are
-    decoded and white space in a block is one space. Broken and cut-off markup is read as
-    far as it goes: elements end where a browser would end them.
+    That is "article", "surroundings" (menus, notices, adverts, forms, comments and hidden
+    parts) or, if no element assigns the block, "open". Markup and scripts are left out.
+    References are decoded and white space in a block is one space. Broken and cut-off markup
+    is read as far as it goes: elements end where a browser would end them.
     """
-    article: list[str] = []
-    other: list[str] = []
+    blocks: list[tuple[str, str]] = []
     text: list[str] = []
+    around: list[str] = []
     inside = _OpenElements()
 
     def finish() -> None:
-        if text:
-            block = " ".join(html.unescape("".join(text)).split())
-            text.clear()
-            if block:
-                (article if inside.articles else other).append(block)
+        for parts, place in ((text, "article" if inside.articles else "open"), (around, "surroundings")):
+            if parts:
+                block = " ".join(html.unescape("".join(parts)).split())
+                parts.clear()
+                if block:
+                    blocks.append((place, block))
 
     at = 0
     page = page or ""
     for token in TOKEN.finditer(page):
-        if not inside.hidden and token.start() > at:
-            text.append(page[at : token.start()])
+        if token.start() > at:
+            (around if inside.hidden else text).append(page[at : token.start()])
         at = token.end()
         name = (token["name"] or "").lower()
         if name in BLOCKS:
             finish()
-        elif name == "br" and not inside.hidden:
-            text.append(" ")
+        elif name == "br":
+            (around if inside.hidden else text).append(" ")
         if not name:
             continue
         if token["close"]:
@@ -180,10 +182,16 @@ def text_blocks(page: str | None) -> tuple[list[str], list[str]]:
         inside.start(name)
         if name not in VOID and not token["attributes"].endswith("/"):
             inside.open(name, _is_surrounding(name, token["attributes"], inside.articles > 0))
-    if not inside.hidden and at < len(page):
-        text.append(page[at:])
+    if at < len(page):
+        (around if inside.hidden else text).append(page[at:])
     finish()
-    return article, other
+    return blocks
+
+
+def text_blocks(page: str | None) -> tuple[list[str], list[str]]:
+    """Blocks of the article and blocks that no element assigns, each in page order."""
+    blocks = page_blocks(page)
+    return [block for place, block in blocks if place == "article"], [block for place, block in blocks if place == "open"]
 
 
 def shared_lines(lines: list[int], others: list[int]) -> list[bool]:
