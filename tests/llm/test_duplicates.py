@@ -152,3 +152,17 @@ def test_large_buckets_get_further_centres(documents, monkeypatch):
     texts = _texts()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(texts)).collect()}
     assert got == _groups(texts)
+
+
+def test_only_texts_with_a_likely_partner_are_compared(spark, documents, monkeypatch):
+    rng = random.Random(8)
+    common = [f"c{k}" for k in range(60)]
+    # Made-up texts that share a fifth of their shingles, and one pair that differs in a word.
+    texts = [" ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(120)]) for _ in range(40)]
+    texts.append(texts[0] + " end")
+    seen = []
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda texts, *rest: seen.append(texts.count()) or verified(texts, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == {k: 0 if k == 40 else k for k in range(41)}
+    assert 2 <= seen[0] < 10

@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Equal shingle sets are one class from the start. MinHash keys bring similar classes into
-common buckets; each class is first compared with the smallest class of its buckets, which
+common buckets, where only classes whose sketches agree with another one's stay, so that few
+texts have to travel. Each class is first compared with the smallest class of its buckets, which
 settles most groups of any size with one comparison per member; very large buckets that
 still hold different groups get further classes to compare with. What is left goes through a
 signature tree, whose pairs are compared exactly where they can still join two groups. A pair at the threshold shares no bucket with probability below 1e-7.
@@ -10,6 +11,7 @@ signature tree, whose pairs are compared exactly where they can still join two g
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,11 +31,12 @@ TREE_MEMBERS = 4096
 TREE_SHINGLES = 1 << 21
 STAR_MEMBERS = 1024
 MORE_CENTRES = 8
+SKETCH_MEMBERS = 1024
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, sets, keys = [], [], []
+        counts, sets, keys, sketches = [], [], [], []
         for text in batch.column(1):
             tokens = shingle_set(text.as_py(), size)
             counts.append(len(tokens))
@@ -42,19 +45,63 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 pairs = mixed(least[0::2] ^ mixed(least[1::2] + np.arange(KEYS, dtype=np.uint64)))
                 sets.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest())
                 keys.append(pairs.view(np.int64))
+                sketches.append(mixed(least).astype(np.uint8).tobytes())
             else:
-                sets.append(None), keys.append([])
+                sets.append(None), keys.append([]), sketches.append(None)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
                 pa.array(counts, pa.int64()),
                 pa.array(sets, pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
+                pa.array(sketches, pa.binary()),
             ],
-            names=["id", "n_shingles", "same", "keys"],
+            names=["id", "n_shingles", "same", "keys", "sketch"],
         )
 
 
+def least_agreement(similarity: float) -> int:
+    """How many bytes of two sketches agree at least; similar sets miss it with probability below 2e-8."""
+    n, k, missed = len(SEEDS), 0, 0.0
+    while k < n:
+        missed += math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k)
+        if missed >= 2e-8:
+            break
+        k += 1
+    return k
+
+
+def _likely_members(buckets: DataFrame, similarity: float) -> DataFrame:
+    """The rows (key, id, n_shingles, sketch) whose sketch agrees with another one of the bucket."""
+    least = least_agreement(similarity)
+
+    def likely(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        keys = table["key"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, len(SEEDS))
+        edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))) if len(keys) else []
+        kept = np.zeros(len(keys), bool)
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            members = sketches[start:end]
+            for k in range(start, end):
+                kept[k] = ((members == sketches[k]).sum(axis=1) >= least).sum() > 1
+        yield from table.select(["key", "id", "n_shingles"]).filter(pa.array(kept)).to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            if batch.num_rows:
+                table = pa.Table.from_batches([*rest, batch])
+                keys = table["key"].to_numpy()
+                # The last bucket may go on in the next batch.
+                last = int(np.searchsorted(keys, keys[-1]))
+                yield from likely(table.slice(0, last))
+                rest = table.slice(last).to_batches()
+        if rest:
+            yield from likely(pa.Table.from_batches(rest))
+
+    return buckets.repartition("key").sortWithinPartitions("key").mapInArrow(search, "key long, id long, n_shingles long")
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold.
 
@@ -142,16 +189,22 @@ def _tree_links(buckets: DataFrame, texts: DataFrame, similarity: float, size: i
 
 
 def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (key, id, n_shingles, component, blocks) of the buckets that hold different groups."""
+    """Members (key, id, n_shingles, component, blocks) of the buckets that hold different groups.
+
+    Similar texts meet in many buckets; of those with the same members, one is enough.
+    """
     component = F.coalesce("component", "id")
     grouped = buckets.select("key", "id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left").select(
         "key", "id", "n_shingles", component.alias("component")
     )
     blocks = F.ceil(F.greatest(F.count("*") / TREE_MEMBERS, F.sum("n_shingles") / TREE_SHINGLES))
+    members = [F.count("*").alias("members"), *(F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"ids_{k}") for k in range(2))]
     open_keys = (
         grouped.groupBy("key")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks"), *members)
         .where("low < high")
+        .groupBy("members", "ids_0", "ids_1")
+        .agg(F.min("key").alias("key"), F.first("blocks").alias("blocks"))
         .select("key", "blocks")
     )
     return grouped.join(open_keys, "key")
@@ -168,18 +221,24 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     signed = texts.mapInArrow(
-        lambda batches: _signatures(batches, size), "id long, n_shingles long, same binary, keys array<long>"
+        lambda batches: _signatures(batches, size), "id long, n_shingles long, same binary, keys array<long>, sketch binary"
     ).transform(saved)
     classes = (
         signed.where("same is not null")
         .groupBy("same")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"))
+        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
         .transform(saved)
     )
     keyed = classes.select("id", "n_shingles", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("members")).where("members > 1")
-    in_buckets = keyed.join(shared, "key").transform(saved)
-    stars = in_buckets.where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    crowded = keyed.join(shared, "key").transform(saved)
+    small = crowded.where(F.col("members") <= SKETCH_MEMBERS).join(classes.select("id", "sketch"), "id")
+    likely = _likely_members(small.select("key", "id", "n_shingles", "sketch"), similarity)
+    large = crowded.where(F.col("members") > SKETCH_MEMBERS).select("key", "id", "n_shingles")
+    in_buckets = likely.unionByName(large).transform(saved)
+    texts = texts.join(in_buckets.select("id").distinct(), "id", "left_semi").transform(saved)
+    centres = in_buckets.groupBy("key").agg(F.min("id").alias("a"))
+    stars = in_buckets.join(centres, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _verified(texts, stars, similarity, size).transform(saved)
     groups = connected(links).transform(saved)
     open_buckets = _open_buckets(in_buckets, groups).transform(saved)
