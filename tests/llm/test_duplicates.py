@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark.llm import near_duplicates
 from tidemark.llm.fm_index import WaveletMatrix
@@ -166,3 +167,12 @@ def test_only_texts_with_a_likely_partner_are_compared(spark, documents, monkeyp
     got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
     assert got == {k: 0 if k == 40 else k for k in range(41)}
     assert 2 <= seen[0] < 10
+
+
+def test_texts_nobody_asks_for_are_left_out_before_they_travel(spark):
+    texts = spark.range(200_000).select("id", F.lit("text").alias("text"))
+    for wanted in (texts.where("id % 20 = 3"), texts.where("id = 7"), texts.limit(0)):
+        ids = wanted.select("id")
+        kept = near_duplicates._possible(texts, ids)
+        assert kept.columns == texts.columns and ids.join(kept, "id", "left_anti").isEmpty()
+        assert kept.count() - ids.count() < 200_000 / 10

@@ -32,6 +32,9 @@ TREE_SHINGLES = 1 << 21
 STAR_MEMBERS = 1024
 MORE_CENTRES = 8
 SKETCH_MEMBERS = 1024
+BITMAP_BITS = 1 << 15
+BITS_PER_ID = 16
+MOST_BITMAPS = 1 << 13
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -102,6 +105,20 @@ def _likely_members(buckets: DataFrame, similarity: float) -> DataFrame:
     return buckets.repartition("key").sortWithinPartitions("key").mapInArrow(search, "key long, id long, n_shingles long")
 
 
+def _possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose id may be one of `wanted`: all that are, and about one in sixteen of the others.
+
+    Every wanted id sets a bit, and only the bits are sent to the texts. So the texts that
+    nobody asks for stay where they are.
+    """
+    maps = min(max(wanted.count() * BITS_PER_ID // BITMAP_BITS, 1), MOST_BITMAPS)
+    place = F.pmod(F.xxhash64("id"), F.lit(maps * BITMAP_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    byte = F.expr("conv(hex(substring(bits, cast(at div 8 as int) + 1, 1)), 16, 10)").cast("int")
+    marked = texts.withColumn("map", F.bitmap_bucket_number(place)).withColumn("at", F.bitmap_bit_position(place))
+    return marked.join(F.broadcast(bits), "map").where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1).select(texts.columns)
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold.
 
@@ -236,7 +253,7 @@ def near_duplicate_groups(
     likely = _likely_members(small.select("key", "id", "n_shingles", "sketch"), similarity)
     large = crowded.where(F.col("members") > SKETCH_MEMBERS).select("key", "id", "n_shingles")
     in_buckets = likely.unionByName(large).transform(saved)
-    texts = texts.join(in_buckets.select("id").distinct(), "id", "left_semi").transform(saved)
+    texts = _possible(texts, in_buckets.select("id").distinct()).transform(saved)
     centres = in_buckets.groupBy("key").agg(F.min("id").alias("a"))
     stars = in_buckets.join(centres, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     links = _verified(texts, stars, similarity, size).transform(saved)
