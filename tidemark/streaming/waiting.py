@@ -2,14 +2,16 @@
 
 A fact is held back for a set time before it is emitted, once and for good, with the record
 that was current at its own time among all records read by then. So every record a host ever
-had is kept, and so is each waiting fact; both are list state of the host. A timer wakes the
-hosts with waiting facts in every trigger, whether it brought them new rows or not.
+had is kept, and so is each waiting fact. Hosts are handled in groups, as a call per host would
+cost more than its few rows. A timer wakes the groups with waiting facts in every trigger,
+whether it brought them new rows or not.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -34,14 +36,15 @@ OUTPUT_SCHEMA = T.StructType([*live.OUTPUT_SCHEMA.fields, T.StructField("trigger
 #: A time in microseconds after every fact: nothing waits any longer.
 EVERYTHING = 1 << 62
 
-_VERSION = "at BIGINT, partition INT, offset BIGINT, payload STRING"
-_FACT = "at BIGINT, partition INT, offset BIGINT, payload STRING, topic STRING"
+_VERSION = ["at", "partition", "offset", "payload"]
+_VERSIONS = "versions ARRAY<STRUCT<at: BIGINT, partition: INT, offset: BIGINT, payload: STRING>>"
+_FACT = "at BIGINT, partition INT, offset BIGINT, payload STRING, topic STRING, key STRING"
 _EMITTED = ("topic STRING, partition INT, offset BIGINT, at BIGINT, key STRING, matched BOOLEAN, "
             "dim_partition INT, dim_offset BIGINT, value STRING")
 
 
 class PatientProcessor(StatefulProcessor):
-    """Holds the facts of one key until they are due, then matches them by time."""
+    """Holds the facts of a group of keys until they are due, then matches them by time."""
 
     def __init__(self, due: int, default_json: str):
         self.due = due
@@ -49,19 +52,26 @@ class PatientProcessor(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.versions = handle.getListState("versions", _VERSION)
+        self.versions = handle.getMapState("versions", "key STRING", _VERSIONS)
         self.waiting = handle.getListState("waiting", _FACT)
 
+    def _held(self, name: str) -> list[tuple]:
+        held = self.versions.getValue((name,))
+        return [tuple(v) for v in held[0]] if held else []
+
     def handleInputRows(self, key, rows, timerValues):
         scheduled = self.waiting.exists()
+        added = defaultdict(list)
         for part in rows:
             is_fact = part["side"] == 1
-            versions = part.loc[~is_fact, ["at", "partition", "offset", "payload"]]
-            facts = part.loc[is_fact, ["at", "partition", "offset", "payload", "topic"]]
-            if len(versions):
-                self.versions.appendList(list(versions.itertuples(index=False, name=None)))
+            for name, *version in part.loc[~is_fact, ["key", *_VERSION]].itertuples(index=False, name=None):
+                added[name].append(tuple(version))
+            facts = part.loc[is_fact, [*_VERSION, "topic", "key"]]
             if len(facts):
                 self.waiting.appendList(list(facts.itertuples(index=False, name=None)))
+        known = bool(added) and self.versions.exists()
+        for name, versions in added.items():
+            self.versions.updateValue((name,), ((self._held(name) if known else []) + versions,))
         if not scheduled and self.waiting.exists():
             # Timers are looked at after the rows, so one of the past still rings in this trigger.
             self.handle.registerTimer(1)
@@ -79,17 +89,23 @@ class PatientProcessor(StatefulProcessor):
             self.waiting.put(later)
         else:
             self.waiting.clear()
-        versions = sorted(map(tuple, self.versions.get())) if self.versions.exists() else []
-        facts = pd.DataFrame(due, columns=["at", "partition", "offset", "payload", "topic"])
-        current = np.searchsorted(np.array([v[0] for v in versions], np.int64), facts["at"], side="right") - 1
-        found = [versions[k] if k >= 0 else (None, None, None, self.default_json) for k in current]
+        facts = pd.DataFrame(due, columns=[*_VERSION, "topic", "key"])
+        at = facts["at"].to_numpy()
+        found = [(None, None, None, self.default_json)] * len(facts)
+        known = self.versions.exists()
+        for name, places in facts.groupby("key").indices.items() if known else ():
+            versions = sorted(self._held(name))
+            current = np.searchsorted(np.array([v[0] for v in versions], np.int64), at[places], side="right") - 1
+            for place, k in zip(places, current, strict=True):
+                if k >= 0:
+                    found[place] = versions[k]
         yield pd.DataFrame({
             "topic": facts["topic"],
             "partition": facts["partition"].astype("int32"),
             "offset": facts["offset"],
             "at": facts["at"],
-            "key": key[0],
-            "matched": current >= 0,
+            "key": facts["key"],
+            "matched": [v[0] is not None for v in found],
             "dim_partition": pd.array([v[1] for v in found], "Int32"),
             "dim_offset": pd.array([v[2] for v in found], "Int64"),
             "value": [text + v[3] + "}" for text, v in zip(facts["payload"], found, strict=True)],
@@ -107,7 +123,7 @@ def enrich_patiently(keyed: DataFrame, due: int, default_json: str = J.SKELETON_
     """
     live.configure(keyed.sparkSession)
     rows = live.dealt(keyed, slices).withColumn("at", F.unix_micros("ts"))
-    emitted = rows.groupBy("key", "slice").transformWithStateInPandas(
+    emitted = rows.groupBy("key_group", "slice").transformWithStateInPandas(
         statefulProcessor=PatientProcessor(due, default_json),
         outputStructType=_EMITTED, outputMode="Append", timeMode="ProcessingTime")
     return emitted.withColumn("ts", F.timestamp_micros("at")).select(*live.OUTPUT_SCHEMA.names)
