@@ -155,6 +155,22 @@ def test_large_buckets_get_further_centres(documents, monkeypatch):
     assert got == _groups(texts)
 
 
+def test_further_centres_get_only_the_texts_they_may_resemble(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TREE_MEMBERS", 3)
+    monkeypatch.setattr(near_duplicates, "SKETCH_MEMBERS", 1)
+    rng = random.Random(3)
+    common = [f"c{k}" for k in range(60)]
+    # Made-up texts that share a fifth of their shingles, so they meet in buckets but are no near duplicates.
+    texts = [" ".join(common + [f"w{rng.randrange(10**6)}" for _ in range(120)]) for _ in range(60)]
+    seen = []
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda texts, *rest: seen.append(texts.count()) or verified(texts, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(documents(texts)).collect()}
+    assert got == {k: k for k in range(60)}
+    assert seen[0] > 30
+    assert all(count < seen[0] / 2 for count in seen[1:])
+
+
 def test_only_texts_with_a_likely_partner_are_compared(spark, documents, monkeypatch):
     rng = random.Random(8)
     common = [f"c{k}" for k in range(60)]

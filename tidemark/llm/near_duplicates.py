@@ -119,6 +119,16 @@ def _possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.join(F.broadcast(bits), "map").where(F.getbit(byte, (F.col("at") % 8).cast("int")) == 1).select(texts.columns)
 
 
+def _likely_pairs(large: DataFrame, sketches: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Pairs (a, b) of one member of each large bucket with those of other groups whose sketches agree."""
+    members = large.join(sketches, "id")
+    centres = members.groupBy("key").agg(F.min_by(F.struct("id", "component", "sketch"), F.xxhash64(F.lit(turn), "id")).alias("centre"))
+    places = F.sequence(F.lit(1), F.lit(len(SEEDS)))
+    agreeing = F.filter(places, lambda k: F.col("sketch").substr(k, F.lit(1)) == F.col("centre.sketch").substr(k, F.lit(1)))
+    pairs = members.join(centres, "key").where("component <> centre.component").where(F.size(agreeing) >= least_agreement(similarity))
+    return pairs.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float, size: int) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold.
 
@@ -263,9 +273,12 @@ def near_duplicate_groups(
         large = open_buckets.where("blocks > 1")
         if large.isEmpty():
             break
-        centres = large.groupBy("key").agg(F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(turn), "id")).alias("centre"))
-        pairs = large.join(centres, "key").where("component <> centre.component").select(F.col("centre.id").alias("a"), F.col("id").alias("b"))
-        found = _verified(texts, pairs.distinct().transform(saved), similarity, size).transform(saved)
+        pairs = _likely_pairs(large, classes.select("id", "sketch"), similarity, turn).transform(saved)
+        if pairs.isEmpty():
+            continue
+        # Few texts take part in a turn, and only they are sent.
+        paired = _possible(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        found = _verified(paired, pairs, similarity, size).transform(saved)
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected(links).transform(saved)
